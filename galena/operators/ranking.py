@@ -37,9 +37,11 @@ def rank_at_most(df: DataFrame, order: Sequence[Column], k: int,
 
 def dense_rank_table(df: DataFrame, value: str, name: str,
                      partition_by: Sequence[str] = (),
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None,
+                     ascending: bool = False) -> DataFrame:
     """Distinct (``partition_by``, ``value``) pairs of ``df`` with ``name`` =
-    dense rank of ``value`` descending (NULL last) within the partition.
+    dense rank of ``value`` descending (ascending if asked), NULL last,
+    within the partition.
 
     The pairs are range-partitioned by value, numbered inside each range, and
     shifted by the number of values of the same group in earlier ranges, so
@@ -54,13 +56,13 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
     keys = [f"_k{i}" for i in range(len(parts))]
     vals = df.select(*[F.col(p).alias(k) for p, k in zip(parts, keys)],
                      F.col(value).alias("_v")).distinct()
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").desc_nulls_last()]
+    v_order = F.col("_v").asc_nulls_last() if ascending else F.col("_v").desc_nulls_last()
+    order = [F.col(k).asc_nulls_first() for k in keys] + [v_order]
     ranged = (vals.repartitionByRange(n, *order)
               .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local",
-        F.row_number().over(Window.partitionBy("_range", *keys)
-                            .orderBy(F.col("_v").desc_nulls_last())))
+        F.row_number().over(Window.partitionBy("_range", *keys).orderBy(v_order)))
     counts = ranged.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         F.col("_range").alias("_o_range"),

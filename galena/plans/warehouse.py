@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from galena.functions.arithmetic import int_avg, int_div, percent, round_half_up
 from galena.functions.calendar import as_date_literal, month_boundaries, year_boundaries
+from galena.operators.maintenance import Rule, check_constraints, rule_violations
 from galena.operators.sizing import materialize
 from galena.operators.ranking import dense_rank_desc, rank_at_most, top_k, with_dense_ranks
 from galena.operators.star import (Measure, attach, rollup_to_attributes,
@@ -797,3 +798,37 @@ def top_customers_job(spark, root):
 def top_products_job(spark, root):
     t = _t(spark, root)
     return top_products(t.fact_sales, t.dim_products)
+
+
+# Declared rules of the star schema.
+STAR_RULES = [
+    Rule("dim_customers", "customer_key", "not_null"),
+    Rule("dim_customers", "customer_key", "unique"),
+    Rule("dim_products", "product_key", "not_null"),
+    Rule("dim_products", "product_key", "unique"),
+    Rule("fact_sales", "order_number", "not_null"),
+    Rule("fact_sales", "customer_key", "foreign_key", "dim_customers", "customer_key"),
+    Rule("fact_sales", "product_key", "foreign_key", "dim_products", "product_key"),
+    Rule("dim_customers", "customer_number", "max_length", limit=50),
+    Rule("dim_products", "product_name", "max_length", limit=50),
+]
+
+
+def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = _t(spark, root)
+    return {"fact_sales": t.fact_sales, "dim_customers": t.dim_customers,
+            "dim_products": t.dim_products}
+
+
+def check_constraints_job(spark, root):
+    return check_constraints(star_tables(spark, root), STAR_RULES)
+
+
+def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
+    """Write the violating rows of every rule to ``<quarantine_root>/<table>__
+    <column>__<rule>`` and return the violation counts."""
+    tables = star_tables(spark, root)
+    for r in STAR_RULES:
+        rule_violations(tables, r).write.mode("overwrite").parquet(
+            f"{quarantine_root}/{r.table}__{r.column}__{r.kind}")
+    return check_constraints(tables, STAR_RULES)

@@ -43,13 +43,26 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep stream state write below it. It must be set
-    by whoever runs the job (a shared file system on a cluster).
+    Jobs that cut lineage or keep stream state write below it. When the
+    setting is absent, the checkpoint folder already set on the context is
+    used, then ``_checkpoints`` below the session's warehouse folder (also a
+    shared location on a cluster).
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder for ``job``'s state and output below the shared checkpoint
+    folder, one per input location, so rerunning a job on the same input
+    resumes its own state."""
+    import hashlib
+
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/{job}/{tag}"
