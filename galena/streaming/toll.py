@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galena.functions.calendar import format_ctime, parse_ctime
+from galena.functions.calendar import ctime_from_tokens, ctime_tokens, format_ctime
 
 PARSED_COLUMNS = ["msg_offset", "ts", "vehicle_id", "vehicle_type", "plaza_id"]
 
@@ -25,30 +25,44 @@ def _int_field(c):
 
 
 def parse_fields(messages: DataFrame) -> DataFrame:
-    """Messages with parsed columns and ``_ok`` (the record passes every
-    rule: exactly four fields, a strict ctime date, integer vehicle and plaza
-    ids)."""
+    """Messages with a ``_r`` struct of parsed fields and its ``_reason``
+    (NULL when the record passes every rule: exactly four fields, a strict
+    ctime date, integer vehicle and plaza ids)."""
     value = F.coalesce(F.col("value").cast("string"), F.lit(""))
-    parts = F.split(value, ",", -1)
-    four = F.size(parts) == 4
-    ts = F.when(four, parse_ctime(F.get(parts, 0)))
-    vid = F.when(four, _int_field(F.trim(F.get(parts, 1))))
-    vtype = F.when(four, F.get(parts, 2))
-    pid = F.when(four, _int_field(F.trim(F.get(parts, 3))))
-    ok = four & ts.isNotNull() & vid.isNotNull() & pid.isNotNull()
-    return messages.select(
-        "*", ts.alias("ts"), vid.alias("vehicle_id"), vtype.alias("vehicle_type"),
-        pid.alias("plaza_id"), F.coalesce(ok, F.lit(False)).alias("_ok"),
-        F.when(~four, "field count").when(ts.isNull(), "bad date")
-        .when(vid.isNull() | pid.isNull(), "bad number").alias("_reason"))
+    # Each intermediate array is its own column, computed once per record.
+    s1 = messages.select("*", F.split(value, ",", -1).alias("_parts"))
+    s2 = s1.select("*", F.trim(F.get("_parts", 0)).alias("_ctime"))
+    s3 = s2.select("*", ctime_tokens("_ctime").alias("_tok"))
+    s4 = s3.select("*", F.split(F.get("_tok", 3), ":", -1).alias("_clock"))
+    parsed = F.struct(ctime_from_tokens("_ctime", "_tok", "_clock").alias("ts"),
+                      _int_field(F.trim(F.get("_parts", 1))).alias("vehicle_id"),
+                      F.get("_parts", 2).alias("vehicle_type"),
+                      _int_field(F.trim(F.get("_parts", 3))).alias("plaza_id"))
+    step = s4.select(*messages.columns,
+                     F.when(F.size("_parts") == 4, parsed).alias("_r"))
+    reason = (F.when(F.col("_r").isNull(), "field count")
+              .when(F.col("_r.ts").isNull(), "bad date")
+              .when(F.col("_r.vehicle_id").isNull() | F.col("_r.plaza_id").isNull(),
+                    "bad number"))
+    return step.select("*", reason.alias("_reason"))
 
 
 def parse_toll(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, rejected records with their raw value and reason);
-    works on a batch or a streaming DataFrame."""
+    works on a batch or a streaming DataFrame.
+
+    Each output keeps its rows with a generator over a zero- or one-element
+    array, so the parse runs once per record instead of once in a filter and
+    again in the projection.
+    """
     p = parse_fields(messages)
-    good = p.filter("_ok").select(*PARSED_COLUMNS)
-    bad = p.filter(~F.col("_ok")).select("msg_offset", "value", F.col("_reason").alias("reason"))
+    keep = F.explode(F.when(F.col("_reason").isNull(),
+                            F.array(F.struct("msg_offset", "_r"))))
+    good = p.select(keep.alias("_g")).select(
+        F.col("_g.msg_offset").alias("msg_offset"),
+        *[F.col(f"_g._r.{c}").alias(c) for c in PARSED_COLUMNS[1:]])
+    bad = p.filter(F.col("_reason").isNotNull()).select(
+        "msg_offset", "value", F.col("_reason").alias("reason"))
     return good, bad
 
 
