@@ -252,3 +252,8 @@ def catalog_load_job(spark, root):
 
     return catalog_load(Tables(spark, root).catalog_titles,
                         job_folder(spark, "catalog_load", root))
+
+
+def catalog_rejected_titles_job(spark, root):
+    """Catalogue rows the parser rejects, stripped, with their reason."""
+    return parse_titles(Tables(spark, root).catalog_titles)[2]

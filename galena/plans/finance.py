@@ -264,3 +264,13 @@ def missing_suppliers_job(spark, root):
 def incremental_load_transactions(source: DataFrame, target: DataFrame) -> DataFrame:
     """Source transactions above the target's highest id."""
     return incremental_load(source, target, "transaction_id")
+
+
+def fx_rate_rejects_job(spark, root):
+    """Zero and non-numeric rates of the latest responses, with the reason."""
+    return fx_rates_load(_t(spark, root).fx_responses)[1]
+
+
+def supplier_rejects_job(spark, root):
+    """Supplier rows failing validation, with the failed rule."""
+    return load_suppliers(_t(spark, root).fin_suppliers)[1]

@@ -75,3 +75,8 @@ def toll_stream_to_table_job(spark, root):
     q = stream.start_table_sink(source, f"{base}/table", f"{base}/rejects", f"{base}/state")
     q.awaitTermination()
     return stream.read_sink_table(spark, f"{base}/table")
+
+
+def toll_rejected_messages_job(spark, root):
+    """Malformed toll messages with their raw value and the failed rule."""
+    return stream.parse_toll(Tables(spark, root).toll_messages)[1]

@@ -164,10 +164,18 @@ def avg_cost_by_category(p: DataFrame, known_only: bool = False) -> DataFrame:
             .orderBy(F.desc("avg_cost")))
 
 
-def revenue_by_category(f: DataFrame, p: DataFrame) -> DataFrame:
-    return (rollup_to_attributes(f, p, "product_key", ["category"],
-                                 [Measure("total_revenue", "sum", "sales_amount")])
-            .orderBy(F.desc("total_revenue")))
+def known_category(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("category").isNotNull() & (F.col("category") != "n/a"))
+
+
+def revenue_by_category(f: DataFrame, p: DataFrame, known_only: bool = False) -> DataFrame:
+    """Sales per category over all lines; ``known_only`` drops the NULL and
+    ``n/a`` groups (orphan lines included), as the published view does."""
+    out = rollup_to_attributes(f, p, "product_key", ["category"],
+                               [Measure("total_revenue", "sum", "sales_amount")])
+    if known_only:
+        out = known_category(out)
+    return out.orderBy(F.desc("total_revenue"))
 
 
 def revenue_by_customer(f: DataFrame, c: DataFrame) -> DataFrame:
@@ -832,3 +840,42 @@ def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str)
         rule_violations(tables, r).write.mode("overwrite").parquet(
             f"{quarantine_root}/{r.table}__{r.column}__{r.kind}")
     return check_constraints(tables, STAR_RULES)
+
+
+def customer_countries_job(spark, root):
+    """Sorted distinct customer countries."""
+    return dimension_members(_t(spark, root).dim_customers)
+
+
+def bottom_products_job(spark, root):
+    """The five product names with the lowest revenue."""
+    t = _t(spark, root)
+    return top_products(t.fact_sales, t.dim_products, best=False)
+
+
+def monthly_trend_by_month_start_job(spark, root):
+    return monthly_trend(_t(spark, root).fact_sales, key_style="month_start")
+
+
+def monthly_trend_by_label_job(spark, root):
+    return monthly_trend(_t(spark, root).fact_sales, key_style="label")
+
+
+def known_products_by_category_job(spark, root):
+    return publish_view(products_by_category(_t(spark, root).dim_products, known_only=True),
+                        "known_products_by_category")
+
+
+def known_avg_cost_by_category_job(spark, root):
+    return publish_view(avg_cost_by_category(_t(spark, root).dim_products, known_only=True),
+                        "known_avg_cost_by_category")
+
+
+def known_revenue_by_category_job(spark, root):
+    t = _t(spark, root)
+    return publish_view(revenue_by_category(t.fact_sales, t.dim_products, known_only=True),
+                        "known_revenue_by_category")
+
+
+def cumulative_sales_by_month_job(spark, root):
+    return cumulative_sales(_t(spark, root).fact_sales, grain="month")
