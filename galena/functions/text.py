@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from galena.functions.columns import as_col
 
 
+# The characters Python's str.strip() removes: every code point whose
+# str.isspace() is true (tabs, line breaks, separators, no-break spaces).
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def strip_ws(column) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, newlines,
-    no-break spaces), like Python's ``str.strip()``; ``trim`` only removes
-    spaces."""
-    return F.regexp_replace(as_col(column), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, like Python's
+    ``str.strip()``; ``trim`` only removes spaces. A character-set trim, not a
+    regular expression."""
+    return F.btrim(as_col(column), F.lit(WHITESPACE))
 
 
 def text_or_empty(column) -> Column:

@@ -76,13 +76,13 @@ def catalog_parse_titles(raw: DataFrame) -> DataFrame:
 
 
 def entity_names(accepted: DataFrame) -> DataFrame:
-    """(entity, show_id, name) for every list item of every accepted row."""
-    out = None
-    for column, (entity, _, _) in ENTITIES.items():
-        one = accepted.select(F.lit(entity).alias("entity"), "show_id",
-                              F.explode(split_list(column)).alias("name"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    """(entity, show_id, name) for every list item of every accepted row,
+    all four list columns exploded from one pass over the rows."""
+    lists = F.array(*[F.struct(F.lit(entity).alias("entity"), split_list(column).alias("names"))
+                      for column, (entity, _, _) in ENTITIES.items()])
+    per_entity = accepted.select("show_id", F.explode(lists).alias("_e"))
+    return per_entity.select(F.col("_e.entity").alias("entity"), "show_id",
+                             F.explode("_e.names").alias("name"))
 
 
 def catalog_dimensions(accepted: DataFrame) -> DataFrame:

@@ -430,11 +430,30 @@ def product_report(f: DataFrame, p: DataFrame, as_of: str = AS_OF,
 
 # ------------------------------------------------------ reports for visuals
 
+def report_customer_ages(f: DataFrame, c: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """(customer_key, age_group) of the customer report's rows without the
+    report's totals: one row per customer with dated lines, and one NULL-key
+    row ('50 and above', as its age is unknown) when dated lines have keys
+    missing from the dimension."""
+    keys = dated(f).select("customer_key").distinct()
+    dim = c.select(F.col("customer_key").alias("_ck"), "birthdate")
+    joined = keys.join(dim, F.col("customer_key") == F.col("_ck"), "left")
+    return joined.select(F.col("_ck").alias("customer_key"),
+                         age_group(age_in_years("birthdate", as_of)).alias("age_group")).distinct()
+
+
+def report_product_attributes(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Attributes of the products in the product report that have a key:
+    products with at least one dated line."""
+    keys = dated(f).select("product_key").distinct()
+    return p.join(keys, "product_key", "left_semi").select(
+        "product_key", "product_name", "category", "subcategory")
+
+
 def age_group_spending(f: DataFrame, c: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Sales, line count and mean line amount per age group of the customers
     in the customer report, over all their lines, undated ones included."""
-    report = customer_report(f, c, as_of).filter(F.col("customer_key").isNotNull()) \
-        .select("customer_key", "age_group")
+    report = report_customer_ages(f, c, as_of).filter(F.col("customer_key").isNotNull())
     per_key = f.groupBy("customer_key").agg(
         F.sum("sales_amount").alias("total_sales"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -449,10 +468,14 @@ def age_group_spending(f: DataFrame, c: DataFrame, as_of: str = AS_OF) -> DataFr
 def age_group_products(f: DataFrame, c: DataFrame, p: DataFrame,
                        as_of: str = AS_OF) -> DataFrame:
     """Quantity per age group and product with category and subcategory
-    totals, and three dense ranks within each age group."""
-    report = customer_report(f, c, as_of).select("customer_key", "age_group")
-    products = product_report(f, p, as_of).filter(F.col("product_key").isNotNull()) \
-        .select("product_key", "product_name", "category", "subcategory")
+    totals, and three dense ranks within each age group.
+
+    Every customer-report row meets all its fact lines (undated too) and the
+    product report's attributes; the NULL-key report row meets no line and
+    gives a row with NULL product columns and quantity.
+    """
+    report = report_customer_ages(f, c, as_of)
+    products = report_product_attributes(f, p)
     per_pair = f.groupBy("customer_key", "product_key").agg(F.sum("quantity").alias("q"))
     with_age = report.join(per_pair, "customer_key", "left") \
         .select("age_group", "product_key", "q")
