@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galena.operators.sizing import materialize
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``. Add a unique tie-breaker to
@@ -58,8 +60,10 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
                      F.col(value).alias("_v")).distinct()
     v_order = F.col("_v").asc_nulls_last() if ascending else F.col("_v").desc_nulls_last()
     order = [F.col(k).asc_nulls_first() for k in keys] + [v_order]
-    ranged = (vals.repartitionByRange(n, *order)
-              .withColumn("_range", F.spark_partition_id()))
+    # Both the numbering and the counts read one written copy of the ranges,
+    # so a retried task can never see different range bounds.
+    ranged = materialize(vals.repartitionByRange(n, *order)
+                         .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_range", *keys).orderBy(v_order)))

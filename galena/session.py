@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,6 +33,20 @@ def build_session(master: str | None = None, app_name: str = "galena",
     return builder.getOrCreate()
 
 
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Sizing for a large cluster: about three shuffle partitions per core as
+    the starting point that adaptive execution coalesces, scan splits and
+    post-shuffle partitions of ``partition_mb``, and skew splitting of
+    partitions five times the median."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": f"{partition_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{partition_mb}m",
+    }
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the runtime SQL options of ``DEFAULT_CONF`` on an existing session."""
     for key, value in DEFAULT_CONF.items():
