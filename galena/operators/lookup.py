@@ -52,3 +52,26 @@ def conditional_split(df: DataFrame, predicate: Column) -> tuple[DataFrame, Data
     goes to the second output, so the two outputs partition the input."""
     p = F.coalesce(predicate, F.lit(False))
     return df.filter(p), df.filter(~p)
+
+
+def keep_duplicated_keys(df: DataFrame, keys: Sequence[str],
+                         bound: int = 5_000_000) -> DataFrame:
+    """Rows whose key occurs more than once. Counted with a partial
+    aggregate, not a window over the key, so a hot key is never gathered
+    into one task; the repeated keys are broadcast to the semi-join when
+    there are at most ``bound`` of them (else adaptive skew splitting
+    applies to the shuffled join)."""
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).drop("_n"))
+    return df.join(broadcast_if_bounded(repeated, bound), list(keys), "left_semi")
+
+
+def multicast(df: DataFrame, writers) -> None:
+    """Send one result to several sinks: ``df`` is persisted once, each
+    writer (a function of the DataFrame) runs, and the cache is released."""
+    df.persist()
+    try:
+        for write in writers:
+            write(df)
+    finally:
+        df.unpersist()

@@ -902,3 +902,21 @@ def known_revenue_by_category_job(spark, root):
 
 def cumulative_sales_by_month_job(spark, root):
     return cumulative_sales(_t(spark, root).fact_sales, grain="month")
+
+
+def retain_customers(spark: SparkSession, warehouse_root: str, as_of: str = AS_OF,
+                     max_age: int = 60) -> DataFrame:
+    """The scheduled retention: read the newest version of the customer
+    table below ``warehouse_root``, write the survivors as the next version
+    and return them. Running it again on its own output changes nothing."""
+    from galena.sources.versioned import read_latest, write_next
+
+    current = read_latest(spark, warehouse_root, "dim_customers")
+    return write_next(delete_old_customers(current, as_of, max_age), warehouse_root,
+                      "dim_customers")
+
+
+def publish_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the database that holds the published report tables and views."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")

@@ -153,3 +153,32 @@ def test_check_constraints_counts_every_rule(spark):
     assert got == {("parent", "k", "not_null"): 1, ("parent", "k", "unique"): 2,
                    ("child", "k", "foreign_key"): 2, ("parent", "code", "max_length"): 1,
                    ("child", "k", "not_null"): 1}
+
+
+def test_keep_duplicated_keys_and_multicast(spark, tmp_path):
+    from galena.operators.lookup import keep_duplicated_keys, multicast
+
+    df = spark.createDataFrame([("o1", "A")] * 50 + [("o2", "B"), ("o3", "C"), ("o3", "D")],
+                               "order_id string, product string")
+    kept = keep_duplicated_keys(df, ["order_id"])
+    assert kept.count() == 52 and kept.filter("order_id = 'o2'").count() == 0
+    paths = [str(tmp_path / "a"), str(tmp_path / "b")]
+    multicast(kept, [lambda d, p=p: d.write.parquet(p) for p in paths])
+    assert [spark.read.parquet(p).count() for p in paths] == [52, 52]
+
+
+def test_retention_rewrites_a_new_version(spark, tmp_path):
+    import datetime as dt
+
+    from galena.plans import warehouse
+    from galena.sources.tables import SCHEMAS
+    from galena.sources.versioned import versions, write_next
+
+    rows = [(1, 1, "AX1", "A", "B", None, None, None, dt.date(1960, 5, 1), None),
+            (2, 2, "AX2", "C", "D", None, None, None, dt.date(1965, 1, 1), None),
+            (3, 3, "AX3", "E", "F", None, None, None, None, None)]
+    write_next(spark.createDataFrame(rows, SCHEMAS["dim_customers"]), str(tmp_path), "dim_customers")
+    first = warehouse.retain_customers(spark, str(tmp_path))
+    assert sorted(r["customer_key"] for r in first.collect()) == [3]
+    second = warehouse.retain_customers(spark, str(tmp_path))
+    assert second.count() == 1 and versions(spark, str(tmp_path), "dim_customers") == [1, 2, 3]

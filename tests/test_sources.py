@@ -107,3 +107,15 @@ def test_versioned_tables(spark, tmp_path):
     versioned.write_next(spark.range(5), str(tmp_path), "t")
     assert versioned.versions(spark, str(tmp_path), "t") == [1, 2]
     assert versioned.read_latest(spark, str(tmp_path), "t").count() == 5
+
+
+def test_catalog_listing_and_inline_rows(spark):
+    from galena.sources.catalog_meta import catalog_columns, catalog_tables
+
+    spark.sql("SELECT * FROM VALUES (1, 'a'), (2, NULL) AS t(id, name)") \
+        .createOrReplaceTempView("inline_t")
+    names = [r["name"] for r in catalog_tables(spark).collect()]
+    assert "inline_t" in names
+    cols = {r["name"]: (r["type"], r["max_length"])
+            for r in catalog_columns(spark, "inline_t", {"name": 50}).collect()}
+    assert cols == {"id": ("int", None), "name": ("string", 50)}
