@@ -68,7 +68,9 @@ def ctime_from_tokens(text, tokens, clock) -> Column:
         F.get(tok, 4).try_cast("int"), month.cast("int"), F.get(tok, 2).try_cast("int"),
         F.get(hms, 0).try_cast("int"), F.get(hms, 1).try_cast("int"),
         F.get(hms, 2).try_cast("int").cast("decimal(16,6)"))
-    return F.when(text.rlike(CTIME_SHAPE) & (month > 0), built)
+    # make_timestamp reads second 60 as the next minute; a strict parse does not.
+    second_ok = F.get(hms, 2).try_cast("int") < 60
+    return F.when(text.rlike(CTIME_SHAPE) & (month > 0) & second_ok, built)
 
 
 def ctime_tokens(text) -> Column:

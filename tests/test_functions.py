@@ -65,10 +65,11 @@ def test_iso_date_is_strict(spark):
 def test_ctime_parse_and_format_round_trip(spark):
     rows = [("Fri Mar  1 00:40:51 2024",), ("Sun Mar 10 23:05:09 2024",),
             ("Thu Feb 30 10:00:00 2024",), ("Mar 1 00:40:51 2024",), ("",), (None,),
-            ("Fri Mar  1 24:40:51 2024",), ("Fri mar  1 00:40:51 2024",)]
+            ("Fri Mar  1 24:40:51 2024",), ("Fri mar  1 00:40:51 2024",),
+            ("Fri Mar  1 00:40:60 2024",), ("Fri Mar  1 0:40:51 2024",)]
     got = one(spark, parse_ctime("x"), rows)
     assert got[:2] == [dt.datetime(2024, 3, 1, 0, 40, 51), dt.datetime(2024, 3, 10, 23, 5, 9)]
-    assert got[2:] == [None] * 6
+    assert got[2:] == [None] * 8
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 0, 40, 51),)], "ts timestamp_ntz")
     text = df.select(format_ctime("ts")).first()[0]
     assert text == "Fri Mar  1 00:40:51 2024"
