@@ -18,11 +18,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue
-    from the written copy, cutting the lineage. Used before a result is read
-    by several later steps, so it is computed once and survives executor
-    loss."""
+    """Write ``df`` once as Parquet below the session's shared checkpoint
+    folder and continue from the written copy: the lineage is cut, later
+    steps that read it several times see the same rows even after executor
+    loss, and the optimizer plans with the written size. (An eager RDD
+    checkpoint would compute ``df`` twice: once to count, once to write.)"""
+    import uuid
+
     from galena.session import checkpoint_dir
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -85,26 +85,49 @@ def entity_names(accepted: DataFrame) -> DataFrame:
                              F.explode("_e.names").alias("name"))
 
 
-def catalog_dimensions(accepted: DataFrame) -> DataFrame:
+def spelling_classes(names: DataFrame) -> DataFrame:
+    """(entity, name, entity_name) for every distinct exact spelling: the
+    spelling kept for its class of names equal ignoring case and accents
+    (the smallest spelling of the class). Collation keys are computed on
+    distinct spellings only, not on every occurrence."""
+    spellings = names.select("entity", "name").distinct().withColumn("_key", fold_name("name"))
+    kept = spellings.groupBy(F.col("entity").alias("_e"), F.col("_key").alias("_k")).agg(
+        F.min("name").alias("entity_name"))
+    joined = spellings.join(kept, (F.col("entity") == F.col("_e")) & (F.col("_key") == F.col("_k")))
+    return joined.select("entity", "name", "entity_name")
+
+
+def catalog_dimensions(accepted: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """(entity, entity_id, entity_name): one row per name class of each
     entity, ids 1..n in ascending order of the spelling kept (the smallest
     spelling of the class)."""
-    names = entity_names(accepted)
-    classes = names.groupBy("entity", fold_name("name").alias("_key")).agg(
-        F.min("name").alias("entity_name"))
-    ranked = dense_rank_table(classes, "entity_name", "entity_id", partition_by=["entity"],
+    if classes is None:
+        classes = spelling_classes(entity_names(accepted))
+    kept = classes.select("entity", "entity_name").distinct()
+    ranked = dense_rank_table(kept, "entity_name", "entity_id", partition_by=["entity"],
                               ascending=True)
     return ranked.select("entity", "entity_id", "entity_name")
 
 
-def catalog_bridges(accepted: DataFrame, dims: DataFrame) -> DataFrame:
+def catalog_bridges(accepted: DataFrame, dims: DataFrame,
+                    classes: DataFrame | None = None) -> DataFrame:
     """(entity, show_id, entity_id, entity_name): distinct links from every
-    accepted copy of a show to the dimension row of each listed name."""
-    names = entity_names(accepted).select("entity", "show_id",
-                                          fold_name("name").alias("_key")).distinct()
-    d = dims.select(F.col("entity").alias("_e"), F.col("entity_id"), F.col("entity_name"),
-                    fold_name("entity_name").alias("_dkey"))
-    joined = names.join(d, (F.col("entity") == F.col("_e")) & (F.col("_key") == F.col("_dkey")))
+    accepted copy of a show to the dimension row of each listed name.
+
+    Occurrences meet their class by exact spelling (a binary join); only
+    the distinct spellings are matched to the dimension ignoring case and
+    accents."""
+    names = entity_names(accepted)
+    if classes is None:
+        classes = spelling_classes(names)
+    links = names.select("entity", "show_id", "name").distinct()
+    d = dims.select(F.col("entity").alias("_e"), "entity_id",
+                    fold_name("entity_name").alias("_dkey"), F.col("entity_name").alias("_dn"))
+    spelled = classes.withColumn("_ckey", fold_name("entity_name"))
+    to_id = spelled.join(d, (F.col("entity") == F.col("_e")) & (F.col("_ckey") == F.col("_dkey"))) \
+        .select(F.col("entity").alias("_se"), F.col("name").alias("_sn"), "entity_id",
+                F.col("_dn").alias("entity_name"))
+    joined = links.join(to_id, (F.col("entity") == F.col("_se")) & (F.col("name") == F.col("_sn")))
     return joined.select("entity", "show_id", "entity_id", "entity_name").distinct()
 
 
@@ -182,7 +205,10 @@ def catalog_load(raw: DataFrame, warehouse: str) -> DataFrame:
     accepted, shows, rejected = parse_titles(raw)
     write_next(rejected, warehouse, "rejected_titles")
     counts = [("shows", write_next(shows, warehouse, "shows").count())]
-    fresh_dims = catalog_dimensions(accepted)
+    from galena.operators.sizing import materialize
+
+    classes = materialize(spelling_classes(entity_names(accepted)))
+    fresh_dims = catalog_dimensions(accepted, classes)
     all_dims = None
     for _, (entity, dim_table, bridge_table) in ENTITIES.items():
         old = read_latest(spark, warehouse, dim_table)
@@ -199,7 +225,7 @@ def catalog_load(raw: DataFrame, warehouse: str) -> DataFrame:
         one = written.select(F.lit(entity).alias("entity"), F.col("id").alias("entity_id"),
                              F.col("name").alias("entity_name"))
         all_dims = one if all_dims is None else all_dims.unionByName(one)
-    bridges = catalog_bridges(accepted, all_dims)
+    bridges = catalog_bridges(accepted, all_dims, classes)
     for _, (entity, _, bridge_table) in ENTITIES.items():
         b = bridges.filter(F.col("entity") == entity).select(
             "show_id", F.col("entity_id").alias(f"{entity}_id"))
@@ -219,13 +245,23 @@ def catalog_parse_titles_job(spark: SparkSession, root: str) -> DataFrame:
     return _accepted_and_shows(spark, root)[1]
 
 
+def normalized(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(dimensions, bridges) of the accepted rows. The spelling classes are
+    written once to the checkpoint folder and read by both."""
+    from galena.operators.sizing import materialize
+
+    classes = materialize(spelling_classes(entity_names(accepted)))
+    dims = catalog_dimensions(accepted, classes)
+    return dims, catalog_bridges(accepted, dims, classes)
+
+
 def catalog_dimensions_job(spark, root):
     return catalog_dimensions(_accepted_and_shows(spark, root)[0])
 
 
 def catalog_bridges_job(spark, root):
     accepted, _ = _accepted_and_shows(spark, root)
-    return catalog_bridges(accepted, catalog_dimensions(accepted))
+    return normalized(accepted)[1]
 
 
 def catalog_movies_in_range_job(spark, root):
@@ -234,17 +270,17 @@ def catalog_movies_in_range_job(spark, root):
 
 def catalog_longest_series_job(spark, root):
     accepted, shows = _accepted_and_shows(spark, root)
-    return catalog_longest_series(shows, catalog_bridges(accepted, catalog_dimensions(accepted)))
+    return catalog_longest_series(shows, normalized(accepted)[1])
 
 
 def catalog_top_cast_job(spark, root):
     accepted, _ = _accepted_and_shows(spark, root)
-    return catalog_top_cast(catalog_bridges(accepted, catalog_dimensions(accepted)))
+    return catalog_top_cast(normalized(accepted)[1])
 
 
 def catalog_director_in_cast_job(spark, root):
     accepted, shows = _accepted_and_shows(spark, root)
-    return catalog_director_in_cast(shows, catalog_bridges(accepted, catalog_dimensions(accepted)))
+    return catalog_director_in_cast(shows, normalized(accepted)[1])
 
 
 def catalog_load_job(spark, root):
