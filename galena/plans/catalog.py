@@ -242,7 +242,12 @@ def _accepted_and_shows(spark, root):
 
 
 def catalog_parse_titles_job(spark: SparkSession, root: str) -> DataFrame:
-    return _accepted_and_shows(spark, root)[1]
+    """Parsed shows; rejected rows are written apart with their reason."""
+    from galena.sources.versioned import job_table
+
+    _, shows, rejected = parse_titles(Tables(spark, root).catalog_titles)
+    job_table(spark, "catalog_parse_titles", root, "rejected_titles", rejected)
+    return shows
 
 
 def normalized(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:

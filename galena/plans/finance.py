@@ -21,7 +21,8 @@ from galena.functions.calendar import iso_date_text, parse_iso_date
 from galena.operators.lookup import lookup_first
 from galena.operators.maintenance import incremental_load, latest_per_key
 from galena.operators.sizing import broadcast_if_bounded
-from galena.sources.files import write_csv
+from galena.sources.files import read_csv, write_csv
+from galena.sources.versioned import job_table
 from galena.sources.tables import Tables
 
 RESPONSE_SCHEMA = "base string, rates map<string, string>"
@@ -225,11 +226,16 @@ def fx_flatten_rates_job(spark, root):
 
 
 def fx_latest_response_job(spark, root):
-    return fx_latest_response(_t(spark, root).fx_responses)
+    """The response store replaced by its latest version per date."""
+    return job_table(spark, "fx_latest_response", root, "fx_responses",
+                     fx_latest_response(_t(spark, root).fx_responses))
 
 
 def fx_rates_load_job(spark, root):
-    return _rates(_t(spark, root))
+    """The rates table reloaded (a new version), rejects written beside it."""
+    rates, rejects = fx_rates_load(_t(spark, root).fx_responses)
+    job_table(spark, "fx_rates_load", root, "rate_rejects", rejects)
+    return job_table(spark, "fx_rates_load", root, "exchange_rates", rates)
 
 
 def fx_convert_job(spark, root):
@@ -245,20 +251,46 @@ def fx_convert_undated_job(spark, root):
 
 
 def load_suppliers_job(spark, root):
-    return load_suppliers(_t(spark, root).fin_suppliers)[0]
+    """The supplier table replaced (a new version); rejected rows kept with
+    the failed rule."""
+    accepted, rejected = load_suppliers(_t(spark, root).fin_suppliers)
+    job_table(spark, "load_suppliers", root, "supplier_rejects", rejected)
+    return job_table(spark, "load_suppliers", root, "suppliers", accepted)
 
 
-def enrich_transactions_job(spark, root):
+def _fact_load(spark, root) -> tuple[DataFrame, str]:
+    """Run the fact load once per input: the enriched rows with their rate
+    written as the fact table, missing-supplier rows copied to a header-less
+    CSV folder. Returns the written fact and the CSV folder."""
+    from galena.session import job_folder
+    from galena.sources.versioned import versions
+
     t = _t(spark, root)
-    return enrich_transactions(t.fin_transactions, t.fin_customers,
-                               load_suppliers(t.fin_suppliers)[0], _rates(t))
+    folder = job_folder(spark, "transaction_fact_load", root)
+    n = (versions(spark, folder, "fact") or [0])[-1] + 1
+    enriched = enrich_transactions(t.fin_transactions, t.fin_customers,
+                                   load_suppliers(t.fin_suppliers)[0], _rates(t), keep_rate=True)
+    fact_path, csv_path = f"{folder}/fact/v{n}", f"{folder}/missing_suppliers/v{n}"
+    load_transaction_fact(enriched, fact_path, csv_path)
+    return spark.read.parquet(fact_path), csv_path
+
+
+def enrich_transactions_job(spark, root):
+    """The fact load: the table written, missing-supplier rows copied."""
+    fact, _ = _fact_load(spark, root)
+    return fact.drop("exchange_rate")
 
 
 def missing_suppliers_job(spark, root):
-    t = _t(spark, root)
-    return missing_suppliers(enrich_transactions(
-        t.fin_transactions, t.fin_customers, load_suppliers(t.fin_suppliers)[0], _rates(t),
-        keep_rate=True))
+    """The missing-supplier file as written (header-less CSV), read back with
+    its columns."""
+    _, csv_path = _fact_load(spark, root)
+    schema = ("transaction_id bigint, customer_id bigint, supplier_name string, "
+              "transaction_date date, amount decimal(10,2), currency string, "
+              "customer_name string, customer_email string, customer_phone string, "
+              "amount_usd double, supplier_contact_name string, supplier_phone string, "
+              "exchange_rate double")
+    return read_csv(spark, csv_path, schema, header=False)
 
 
 def incremental_load_transactions(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -57,11 +57,22 @@ def toll_consolidate_files(spark: SparkSession, vehicle_csv: str, plaza_tsv: str
 # ------------------------------------------------------------------ the jobs
 
 def stream_parse_toll_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream.stream_parse_toll(Tables(spark, root).toll_messages)
+    """Parsed messages; the rejected records are written with their raw
+    value and reason."""
+    from galena.sources.versioned import job_table
+
+    good, bad = stream.parse_toll(Tables(spark, root).toll_messages)
+    job_table(spark, "stream_parse_toll", root, "toll_rejects", bad)
+    return good
 
 
 def stream_publish_job(spark, root):
-    return stream.encode_toll(stream.stream_parse_toll(Tables(spark, root).toll_messages))
+    """Parsed records encoded as message text and written to the outgoing
+    topic folder (a Kafka topic in production, see ``stream.publish``)."""
+    from galena.sources.versioned import job_table
+
+    encoded = stream.encode_toll(stream.stream_parse_toll(Tables(spark, root).toll_messages))
+    return job_table(spark, "stream_publish", root, "outgoing_topic", encoded)
 
 
 def toll_stream_to_table_job(spark, root):

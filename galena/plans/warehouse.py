@@ -737,7 +737,12 @@ def customers_by_gender_job(spark, root):
 
 
 def delete_old_customers_job(spark, root):
-    return delete_old_customers(_t(spark, root).dim_customers)
+    """The retention: the customer table rewritten as a new version holding
+    only the survivors."""
+    from galena.sources.versioned import job_table
+
+    return job_table(spark, "delete_old_customers", root, "dim_customers",
+                     delete_old_customers(_t(spark, root).dim_customers))
 
 
 def headline_measures_job(spark, root):
@@ -852,16 +857,22 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_constraints_job(spark, root):
-    return check_constraints(star_tables(spark, root), STAR_RULES)
+    """Violation counts per rule, with the violating rows written to one
+    quarantine table per rule."""
+    from galena.session import job_folder
+
+    return quarantine_violations(spark, root, job_folder(spark, "check_constraints", root))
 
 
 def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
-    """Write the violating rows of every rule to ``<quarantine_root>/<table>__
-    <column>__<rule>`` and return the violation counts."""
+    """Write the violating rows of every rule as the next version of
+    ``<quarantine_root>/<table>__<column>__<rule>`` and return the counts."""
+    from galena.sources.versioned import write_next
+
     tables = star_tables(spark, root)
     for r in STAR_RULES:
-        rule_violations(tables, r).write.mode("overwrite").parquet(
-            f"{quarantine_root}/{r.table}__{r.column}__{r.kind}")
+        write_next(rule_violations(tables, r), quarantine_root,
+                   f"{r.table}__{r.column}__{r.kind}")
     return check_constraints(tables, STAR_RULES)
 
 

@@ -41,11 +41,29 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/v{v[-1]}")
 
 
+def _all_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    fs, p, _ = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(p):
+        return []
+    found = [re.fullmatch(r"v(\d+)", s.getPath().getName()) for s in fs.listStatus(p)]
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def write_next(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write ``df`` as the next version and return it read back."""
+    """Write ``df`` as the next version (after every earlier attempt,
+    complete or not) and return it read back."""
     spark = df.sparkSession
-    v = versions(spark, root, name)
+    v = _all_versions(spark, root, name)
     n = (v[-1] + 1) if v else 1
     path = f"{root.rstrip('/')}/{name}/v{n}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def job_table(spark: SparkSession, job: str, source: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the next version of table ``name`` in ``job``'s folder
+    below the shared checkpoint folder (one folder per input location) and
+    return the written copy."""
+    from galena.session import job_folder
+
+    return write_next(df, job_folder(spark, job, source), name)
