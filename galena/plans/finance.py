@@ -54,10 +54,12 @@ def fx_flatten_rates(responses: DataFrame) -> DataFrame:
     parsed = responses.select(
         parse_iso_date("request_date").alias("effective_date"),
         F.from_json("body", RESPONSE_SCHEMA).alias("r"))
-    valid = parsed.filter(F.col("effective_date").isNotNull()
-                          & F.col("r.base").isNotNull() & (F.col("r.base") != ""))
-    entries = valid.select("effective_date", F.col("r.base").alias("from_currency"),
-                           F.explode("r.rates").alias("to_currency", "raw"))
+    # The validity test sits inside the generator, so the body is parsed once
+    # per row rather than again in a pushed-down filter.
+    valid = (F.col("effective_date").isNotNull() & F.col("r.base").isNotNull()
+             & (F.col("r.base") != ""))
+    entries = parsed.select("effective_date", F.col("r.base").alias("from_currency"),
+                            F.explode(F.when(valid, F.col("r.rates"))).alias("to_currency", "raw"))
     raw = F.trim(F.col("raw"))
     return (entries.filter(raw.rlike(NUMERIC_TEXT))
             .select("from_currency", "to_currency",

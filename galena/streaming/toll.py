@@ -61,8 +61,11 @@ def parse_toll(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = p.select(keep.alias("_g")).select(
         F.col("_g.msg_offset").alias("msg_offset"),
         *[F.col(f"_g._r.{c}").alias(c) for c in PARSED_COLUMNS[1:]])
-    bad = p.filter(F.col("_reason").isNotNull()).select(
-        "msg_offset", "value", F.col("_reason").alias("reason"))
+    drop = F.explode(F.when(F.col("_reason").isNotNull(),
+                            F.array(F.struct("msg_offset", "value", "_reason"))))
+    bad = p.select(drop.alias("_b")).select(
+        F.col("_b.msg_offset").alias("msg_offset"), F.col("_b.value").alias("value"),
+        F.col("_b._reason").alias("reason"))
     return good, bad
 
 
