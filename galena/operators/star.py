@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galena.operators.sizing import broadcast_if_bounded
+from galena.operators.sizing import count_up_to
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,9 @@ def rollup_to_rows(lines: DataFrame, dim: DataFrame, key: str,
 
     Distinct counts do not merge across keys, so the orphan row is computed
     from the orphan lines themselves. The orphan keys are found from the
-    distinct fact keys (one narrow column) and broadcast to the semi-join
-    only when their number is within ``orphan_key_bound``.
+    distinct fact keys (one narrow column); without orphans the branch is
+    left out, and the keys are broadcast to the semi-join only when their
+    number is within ``orphan_key_bound``.
     """
     per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
     dim_keys = dim.select(F.col(key).alias("_dk"))
@@ -97,7 +98,11 @@ def rollup_to_rows(lines: DataFrame, dim: DataFrame, key: str,
                .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
     fact_keys = lines.select(key).distinct()
     orphan_keys = fact_keys.join(dim_keys, F.col(key) == F.col("_dk"), "left_anti")
-    orphan_keys = broadcast_if_bounded(orphan_keys, orphan_key_bound)
+    n_orphans = count_up_to(orphan_keys, orphan_key_bound)
+    if n_orphans == 0:
+        return matched
+    if n_orphans <= orphan_key_bound:
+        orphan_keys = F.broadcast(orphan_keys)
     orphan_lines = lines.join(orphan_keys, key, "left_semi")
     orphan = (orphan_lines.agg(*[m.direct() for m in measures], F.count(F.lit(1)).alias("_n"))
               .filter(F.col("_n") > 0)
