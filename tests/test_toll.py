@@ -82,3 +82,25 @@ def test_consolidate_joins_on_row_id(spark, tmp_path):
     assert (rows["3"]["payment_code"], rows["3"]["vehicle_code"]) == ("PTC", "VC001")
     assert out.columns == toll.CONSOLIDATED
     assert out.filter(F.col("axles").isNull()).count() == 0
+
+
+def test_stream_resumes_with_new_files_only(spark, tmp_path):
+    src = tmp_path / "topic"
+    schema = SCHEMAS["toll_messages"]
+    spark.createDataFrame(MESSAGES[:2], schema).write.parquet(str(src / "f1"))
+    base = tmp_path / "job"
+    paths = (str(base / "table"), str(base / "rejects"), str(base / "state"))
+
+    def run():
+        source = stream.file_source(spark, str(src) + "/*", schema, max_files_per_trigger=1)
+        stream.start_table_sink(source, *paths).awaitTermination()
+        return stream.read_sink_table(spark, paths[0]).count()
+
+    assert run() == 2
+    spark.createDataFrame(MESSAGES[7:], schema).write.parquet(str(src / "f2"))
+    assert run() == 3
+    assert run() == 3
+    table = stream.read_sink_table(spark, paths[0])
+    batch = stream.stream_parse_toll(spark.read.schema(schema).parquet(str(src) + "/*"))
+    assert sorted(map(tuple, table.collect())) == \
+        sorted(map(tuple, batch.drop("msg_offset").collect()))
