@@ -123,3 +123,12 @@ def test_required_dates_and_incremental(frames):
     assert [x[0] for x in finance.fx_required_dates(t).collect()] == ["2022-01-01", "2022-01-02"]
     new = finance.incremental_load_transactions(t, t.filter(F.col("transaction_id") <= 3))
     assert sorted(x["transaction_id"] for x in new.collect()) == [4, 5, 6]
+
+
+def test_convert_undated_uses_latest_rate_per_currency(spark, frames):
+    r, t, *_ = frames
+    as_given = finance.fx_flatten_rates(finance.fx_latest_response(r)).filter("exchange_rate != 0")
+    got = {x["transaction_id"]: (x["exchange_rate"], x["rate_missing"])
+           for x in finance.fx_convert_undated(t, as_given).collect()}
+    assert got[1] == (0.8, False) and got[2] == (0.8, False)
+    assert got[3] == (0.25, False) and got[4] == (1.0, True)
