@@ -86,23 +86,34 @@ def rollup_to_rows(lines: DataFrame, dim: DataFrame, key: str,
     key and attributes for all orphan lines together, with exact measures,
     distinct counts included.
 
-    Distinct counts do not merge across keys, so the orphan row is computed
-    from the orphan lines themselves. The orphan keys are found from the
-    distinct fact keys (one narrow column); without orphans the branch is
-    left out, and the keys are broadcast to the semi-join only when their
-    number is within ``orphan_key_bound``.
+    Distinct counts do not merge across keys, so orphan lines must be
+    aggregated together. The orphan keys are found from the distinct fact
+    keys (one narrow column) and counted up to ``orphan_key_bound``: with
+    none, lines aggregate per key; with at most the bound, the key set is
+    broadcast and orphan lines are relabelled NULL before the single
+    aggregation; beyond it, the orphan lines are aggregated apart through a
+    shuffled semi-join.
     """
-    per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
     dim_keys = dim.select(F.col(key).alias("_dk"))
-    matched = (attach(per_key, dim, key, attributes)
-               .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
     fact_keys = lines.select(key).distinct()
     orphan_keys = fact_keys.join(dim_keys, F.col(key) == F.col("_dk"), "left_anti")
     n_orphans = count_up_to(orphan_keys, orphan_key_bound)
     if n_orphans == 0:
-        return matched
+        per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
+        return (attach(per_key, dim, key, attributes)
+                .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
     if n_orphans <= orphan_key_bound:
-        orphan_keys = F.broadcast(orphan_keys)
+        # Few orphan keys: each line looks its key up in the broadcast set and
+        # orphans are regrouped under NULL before the one aggregation.
+        flagged = F.broadcast(orphan_keys.select(F.col(key).alias("_ok"),
+                                                 F.lit(True).alias("_orphan")))
+        mapped = (lines.join(flagged, F.col(key) == F.col("_ok"), "left")
+                  .withColumn(key, F.when(F.col("_orphan").isNull(), F.col(key))))
+        per_key = mapped.groupBy(key).agg(*[m.direct() for m in measures])
+        return attach(per_key, dim, key, attributes).drop("_dim_key")
+    per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
+    matched = (attach(per_key, dim, key, attributes)
+               .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
     orphan_lines = lines.join(orphan_keys, key, "left_semi")
     orphan = (orphan_lines.agg(*[m.direct() for m in measures], F.count(F.lit(1)).alias("_n"))
               .filter(F.col("_n") > 0)
