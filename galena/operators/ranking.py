@@ -84,18 +84,37 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
 
 def with_dense_ranks(df: DataFrame, specs: Sequence[tuple[str, str]],
                      partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add one dense-rank column per (value, name) in ``specs``; every rank
-    table is computed from ``df`` itself, then joined back on the value."""
+    """Add one dense-rank column per (value, name) in ``specs``. The value
+    columns are stacked into one table, tagged with the rank they belong to,
+    and ranked in a single distributed pass; each rank then joins back on
+    its value."""
+    parts = list(partition_by)
+    if len({df.schema[v].dataType.simpleString() for v, _ in specs}) != 1:
+        out = df
+        for value, name in specs:
+            out = _join_rank(out, dense_rank_table(df, value, name, parts), parts, value, name)
+        return out
+    stacked = None
+    for i, (value, _) in enumerate(specs):
+        one = df.select(*parts, F.lit(i).alias("_which"), F.col(value).alias("_value"))
+        stacked = one if stacked is None else stacked.unionByName(one)
+    ranked = dense_rank_table(stacked, "_value", "_rank", [*parts, "_which"])
     out = df
-    for value, name in specs:
-        table = dense_rank_table(df, value, name, partition_by)
-        cols = [*partition_by, value]
-        r = table.select(*[F.col(c).alias(f"_r_{c}") for c in cols], name)
-        cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
-        out = out.join(r, cond).drop(*[f"_r_{c}" for c in cols])
+    for i, (value, name) in enumerate(specs):
+        table = ranked.filter(F.col("_which") == i).select(
+            *parts, F.col("_value").alias(value), F.col("_rank").alias(name))
+        out = _join_rank(out, table, parts, value, name)
     return out
 
 
+def _join_rank(df: DataFrame, table: DataFrame, parts: Sequence[str], value: str,
+               name: str) -> DataFrame:
+    cols = [*parts, value]
+    r = table.select(*[F.col(c).alias(f"_r_{c}") for c in cols], name)
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
+    return df.join(r, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def dense_rank_desc(df: DataFrame, value: str, name: str,
                     partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = dense rank of ``value`` descending, NULL last, within
