@@ -4,7 +4,6 @@ by case or accents, empty list items, a trailing comma and a director who
 is also cast."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from galena.plans import catalog
 from galena.sources.tables import SCHEMAS

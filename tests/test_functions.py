@@ -3,7 +3,6 @@ cleanup and ctime text."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from galena.functions.arithmetic import int_avg, int_div, integer_text, percent, round_half_even
 from galena.functions.calendar import (format_ctime, month_boundaries, parse_ctime,

@@ -5,8 +5,6 @@ the product dimension build, and versioned tables."""
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from galena.plans import measurements, warehouse_load
 from galena.sources import files, versioned
