@@ -110,23 +110,31 @@ def catalog_dimensions(accepted: DataFrame, classes: DataFrame | None = None) ->
 
 
 def catalog_bridges(accepted: DataFrame, dims: DataFrame,
-                    classes: DataFrame | None = None) -> DataFrame:
+                    classes: DataFrame | None = None,
+                    dims_from_classes: bool = False) -> DataFrame:
     """(entity, show_id, entity_id, entity_name): distinct links from every
     accepted copy of a show to the dimension row of each listed name.
 
-    Occurrences meet their class by exact spelling (a binary join); only
-    the distinct spellings are matched to the dimension ignoring case and
-    accents."""
+    Occurrences meet their class by exact spelling (a binary join). A class
+    meets the dimension on its kept spelling when the dimension was built
+    from these classes (``dims_from_classes``), else ignoring case and
+    accents, as for a dimension extended from earlier loads."""
     names = entity_names(accepted)
     if classes is None:
         classes = spelling_classes(names)
     links = names.select("entity", "show_id", "name").distinct()
-    d = dims.select(F.col("entity").alias("_e"), "entity_id",
-                    fold_name("entity_name").alias("_dkey"), F.col("entity_name").alias("_dn"))
-    spelled = classes.withColumn("_ckey", fold_name("entity_name"))
-    to_id = spelled.join(d, (F.col("entity") == F.col("_e")) & (F.col("_ckey") == F.col("_dkey"))) \
-        .select(F.col("entity").alias("_se"), F.col("name").alias("_sn"), "entity_id",
-                F.col("_dn").alias("entity_name"))
+    if dims_from_classes:
+        d = dims.select(F.col("entity").alias("_e"), "entity_id",
+                        F.col("entity_name").alias("_dn"))
+        on = (F.col("entity") == F.col("_e")) & (F.col("entity_name") == F.col("_dn"))
+        spelled = classes
+    else:
+        d = dims.select(F.col("entity").alias("_e"), "entity_id",
+                        fold_name("entity_name").alias("_dkey"), F.col("entity_name").alias("_dn"))
+        spelled = classes.withColumn("_ckey", fold_name("entity_name"))
+        on = (F.col("entity") == F.col("_e")) & (F.col("_ckey") == F.col("_dkey"))
+    to_id = spelled.join(d, on).select(F.col("entity").alias("_se"), F.col("name").alias("_sn"),
+                                       "entity_id", F.col("_dn").alias("entity_name"))
     joined = links.join(to_id, (F.col("entity") == F.col("_se")) & (F.col("name") == F.col("_sn")))
     return joined.select("entity", "show_id", "entity_id", "entity_name").distinct()
 
@@ -257,7 +265,7 @@ def normalized(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     classes = materialize(spelling_classes(entity_names(accepted)))
     dims = catalog_dimensions(accepted, classes)
-    return dims, catalog_bridges(accepted, dims, classes)
+    return dims, catalog_bridges(accepted, dims, classes, dims_from_classes=True)
 
 
 def catalog_dimensions_job(spark, root):
