@@ -189,7 +189,7 @@ def load_transaction_fact(enriched_with_rate: DataFrame, fact_path: str,
     """Replace the fact table and copy missing-supplier rows to a header-less
     CSV folder. The enriched rows are written once and both outputs read
     from the written fact, so they agree even if tasks are retried."""
-    enriched_with_rate.write.mode("overwrite").parquet(fact_path)
+    enriched_with_rate.write.mode("errorifexists").parquet(fact_path)
     written = enriched_with_rate.sparkSession.read.parquet(fact_path)
     write_csv(missing_suppliers(written), missing_path, header=False)
 

@@ -116,17 +116,19 @@ def propagate_inserts(new_salary_rows: DataFrame, demographics: DataFrame) -> Da
 
 def start_insert_propagation(new_salary_stream: DataFrame, salary_path: str,
                              demographics_path: str, checkpoint: str):
-    """The trigger as a stream: each micro-batch of new salary rows is
-    appended to the salary table and its (id, names) to demographics, both
-    under the batch id so a replayed batch replaces its own output."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{salary_path}/batch_id={batch_id}")
-        demographics_for(batch).write.mode("overwrite").parquet(
-            f"{demographics_path}/batch_id={batch_id}")
-
-    return (new_salary_stream.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """The trigger as a stream: new salary rows are appended to the salary
+    table and their (id, names) to demographics, each through Spark's
+    exactly-once file sink, so a replayed batch adds nothing twice."""
+    from galena.streaming.toll import StreamingJob
+
+    queries = []
+    for df, path, name in [(new_salary_stream, salary_path, "salary"),
+                           (demographics_for(new_salary_stream), demographics_path,
+                            "demographics")]:
+        queries.append(df.writeStream.format("parquet").option("path", path)
+                       .option("checkpointLocation", f"{checkpoint}/{name}")
+                       .trigger(availableNow=True).start())
+    return StreamingJob(queries)
 
 
 def top_earners_by_department(salary: DataFrame, at_least: int) -> DataFrame:

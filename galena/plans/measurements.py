@@ -51,7 +51,7 @@ def measurements_job(spark: SparkSession, folder: str, output_csv: str,
     """Extract, convert, and load to a CSV folder and a table. Returns the
     converted rows read back from the table."""
     converted = convert_measurements(read_measurements(spark, folder))
-    converted.write.mode("overwrite").parquet(table_path)
+    converted.write.mode("errorifexists").parquet(table_path)
     loaded = spark.read.parquet(table_path)
-    loaded.write.mode("overwrite").option("header", True).csv(output_csv)
+    loaded.write.mode("errorifexists").option("header", True).csv(output_csv)
     return loaded

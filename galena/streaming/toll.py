@@ -4,10 +4,9 @@ parsed into rows and appended to a table.
 One parsing function serves the batch table and the stream, so both give
 the same rows. The stream is stateless: no watermark or aggregation, late
 records are appended like others. Malformed records go to a reject table
-instead of stopping the job. Each micro-batch is written under its batch id
-with overwrite, so a batch replayed after a failure replaces its own output
-instead of adding duplicates; together with the checkpointed source offsets
-a restart neither loses nor repeats records.
+instead of stopping the job. Both outputs go through Spark's file sink: its
+commit log and the checkpointed source offsets make a restart neither lose
+nor repeat records, without deleting anything.
 """
 
 from __future__ import annotations
@@ -112,27 +111,39 @@ def file_source(spark: SparkSession, folder: str, schema: str, glob: str | None
     return reader.parquet(folder)
 
 
-def start_table_sink(messages: DataFrame, table_path: str, reject_path: str,
-                     checkpoint: str, available_now: bool = True):
-    """Start the append job: parsed rows to ``table_path``, rejects to
-    ``reject_path``, each batch under ``batch_id=<n>`` (replaced, not added
-    to, when a batch is replayed)."""
+class StreamingJob:
+    """The queries of one streaming job, awaited or stopped together."""
+
+    def __init__(self, queries):
+        self.queries = list(queries)
+
+    def awaitTermination(self):
+        for q in self.queries:
+            q.awaitTermination()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good, bad = parse_toll(batch)
-        good.drop("msg_offset").write.mode("overwrite").parquet(
-            f"{table_path}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{reject_path}/batch_id={batch_id}")
-        batch.unpersist()
+    def stop(self):
+        for q in self.queries:
+            q.stop()
 
-    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation",
-                                                                   checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def start_table_sink(messages: DataFrame, table_path: str, reject_path: str,
+                     checkpoint: str, available_now: bool = True) -> StreamingJob:
+    """Start the append job: parsed rows to ``table_path`` and rejects to
+    ``reject_path``, each through Spark's file sink, whose commit log makes
+    every micro-batch appear exactly once even when a batch is replayed
+    after a failure; readers of the folders see committed batches only."""
+    good, bad = parse_toll(messages)
+    outputs = [(good.drop("msg_offset"), table_path, "table"), (bad, reject_path, "rejects")]
+    queries = []
+    for df, path, name in outputs:
+        writer = (df.writeStream.format("parquet").option("path", path)
+                  .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return StreamingJob(queries)
 
 
 def read_sink_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.schema("ts timestamp_ntz, vehicle_id int, vehicle_type string, "
-                              "plaza_id int, batch_id long")
-            .parquet(table_path).drop("batch_id"))
+    """The appended table, committed batches only."""
+    return (spark.read.schema("ts timestamp_ntz, vehicle_id int, vehicle_type string, plaza_id int")
+            .parquet(table_path))

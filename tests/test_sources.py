@@ -75,9 +75,12 @@ def test_star_schema_load_round_trip(spark, tmp_path):
         counts = {r[0]: r[1] for r in warehouse_load.load_star_schema(
             spark, str(tmp_path / "csv"), str(tmp_path / "gold")).collect()}
     assert counts == {"fact_sales": 3, "dim_customers": 1, "dim_products": 1}
-    loaded = spark.read.parquet(str(tmp_path / "gold" / "fact_sales"))
+    from galena.sources.versioned import read_latest, versions
+
+    assert versions(spark, str(tmp_path / "gold"), "fact_sales") == [1, 2]
+    loaded = read_latest(spark, str(tmp_path / "gold"), "fact_sales")
     assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
-    assert spark.read.parquet(str(tmp_path / "gold" / "dim_customers")).first()["first_name"] == " Al"
+    assert read_latest(spark, str(tmp_path / "gold"), "dim_customers").first()["first_name"] == " Al"
 
 
 def test_build_product_dimension(spark):
