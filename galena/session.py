@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, adaptive
@@ -56,21 +58,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts, job state and job output.
 
-    Jobs that cut lineage or keep stream state write below it. When the
-    setting is absent, the checkpoint folder already set on the context is
-    used, then ``_checkpoints`` below the session's warehouse folder (also a
-    shared location on a cluster).
+    It is the one the cluster names in ``spark.checkpoint.dir``. In local mode
+    the setting may be absent; then it is ``_checkpoints`` below the session's
+    warehouse folder, the same one in every session. On a cluster a missing
+    setting is an error, as executors would write to their own disks.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = f"{warehouse.rstrip('/')}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder when running on {master}")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
