@@ -16,6 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galena.operators.sizing import materialize
+
 # (verdict, rule): the rule's host, then the start of the path.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -64,7 +66,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     last_two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")
     two = last_two.isin(TWO_LABEL_SUFFIXES)
     depth = F.when(two, 3).otherwise(2)
-    counts = (outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("k"))
+    counts = (materialize(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("k")))
               .withColumn("suffix", F.when(two, last_two).otherwise(F.element_at(labels, -1)))
               .withColumn("domain", F.array_join(
                   F.slice(labels, F.greatest(F.size(labels) - depth + 1, F.lit(1)), depth), ".")))
