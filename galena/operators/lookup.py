@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galena.operators.sizing import broadcast_if_bounded
-
 
 def first_per_key(ref: DataFrame, key: str, order_col: str) -> DataFrame:
     """One reference row per ``key``: the one with the smallest ``order_col``
@@ -20,27 +18,21 @@ def first_per_key(ref: DataFrame, key: str, order_col: str) -> DataFrame:
 
 
 def lookup_first(df: DataFrame, ref: DataFrame, on: Column, ref_key: str,
-                 order_col: str, columns: Sequence[str], bound: int | None = None,
+                 order_col: str, columns: Sequence[str],
                  how: str = "left") -> DataFrame:
     """Add ``columns`` of the first matching ``ref`` row (by ``order_col``) to
     each row of ``df``; misses keep NULLs (``how='left'``) or drop
-    (``how='inner'``). The deduplicated reference is broadcast when it has
-    at most ``bound`` rows."""
+    (``how='inner'``)."""
     r = first_per_key(ref.select(ref_key, order_col, *columns), ref_key, order_col)
-    if bound is not None:
-        r = broadcast_if_bounded(r, bound)
     joined = df.join(r, on == F.col(ref_key), how)
     return joined.drop(ref_key, order_col)
 
 
 def lookup_split(df: DataFrame, ref: DataFrame, on: Column, ref_key: str,
-                 order_col: str, columns: Sequence[str],
-                 bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+                 order_col: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(matched rows with ``columns``, unmatched rows unchanged)."""
     r = first_per_key(ref.select(ref_key, order_col, *columns), ref_key, order_col) \
         .withColumn("_matched", F.lit(True))
-    if bound is not None:
-        r = broadcast_if_bounded(r, bound)
     joined = df.join(r, on == F.col(ref_key), "left")
     matched = joined.filter(F.col("_matched").isNotNull()).drop(ref_key, order_col, "_matched")
     rest = joined.filter(F.col("_matched").isNull()).select(*df.columns)
@@ -54,16 +46,13 @@ def conditional_split(df: DataFrame, predicate: Column) -> tuple[DataFrame, Data
     return df.filter(p), df.filter(~p)
 
 
-def keep_duplicated_keys(df: DataFrame, keys: Sequence[str],
-                         bound: int = 5_000_000) -> DataFrame:
+def keep_duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key occurs more than once. Counted with a partial
     aggregate, not a window over the key, so a hot key is never gathered
-    into one task; the repeated keys are broadcast to the semi-join when
-    there are at most ``bound`` of them (else adaptive skew splitting
-    applies to the shuffled join)."""
+    into one task; the semi-join can be split where a key is hot."""
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).drop("_n"))
-    return df.join(broadcast_if_bounded(repeated, bound), list(keys), "left_semi")
+    return df.join(repeated, list(keys), "left_semi")
 
 
 def multicast(df: DataFrame, writers) -> None:

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galena.operators.sizing import materialize
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -59,10 +60,9 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
                      F.col(value).alias("_v")).distinct()
     v_order = F.col("_v").asc_nulls_last() if ascending else F.col("_v").desc_nulls_last()
     order = [F.col(k).asc_nulls_first() for k in keys] + [v_order]
-    # The numbering and the counts below read the same range exchange, which
-    # Spark runs once and reuses; its bounds are fixed when it is planned, so
-    # retried tasks see the same ranges.
-    ranged = (vals.repartitionByRange(n, *order)
+    # The numbering and the counts below must see the same ranges, whose
+    # bounds are sampled, so the ranged values are written once.
+    ranged = materialize(vals.repartitionByRange(n, *order)
                          .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local",

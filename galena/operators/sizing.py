@@ -1,25 +1,8 @@
-"""Broadcast only what has been measured to be small."""
+"""Cutting the lineage of a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def count_up_to(df: DataFrame, bound: int) -> int:
-    """The row count of ``df`` if at most ``bound``, else ``bound + 1``; the
-    job stops reading once the bound is passed."""
-    return df.limit(bound + 1).count()
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs one job on ``df`` (meant for narrow, already aggregated
-    frames such as key sets). Beyond the bound the frame is returned as is and
-    the join shuffles, with adaptive execution free to re-plan at run time.
-    """
-    return F.broadcast(df) if count_up_to(df, max_rows) <= max_rows else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galena.operators.sizing import count_up_to
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -80,48 +78,23 @@ def rollup_to_attributes(lines: DataFrame, dim: DataFrame, key: str,
 
 
 def rollup_to_rows(lines: DataFrame, dim: DataFrame, key: str,
-                   attributes: Sequence[str], measures: Sequence[Measure],
-                   orphan_key_bound: int = 5_000_000) -> DataFrame:
+                   attributes: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per dimension key present in ``lines`` plus one row with NULL
     key and attributes for all orphan lines together, with exact measures,
     distinct counts included.
 
     Distinct counts do not merge across keys, so orphan lines must be
-    aggregated together. The orphan keys are found from the distinct fact
-    keys (one narrow column) and counted up to ``orphan_key_bound``: with
-    none, lines aggregate per key; with at most the bound, the key set is
-    broadcast and orphan lines are relabelled NULL before the single
-    aggregation; beyond it, the orphan lines are aggregated apart through a
-    shuffled semi-join.
+    aggregated together: every line, pruned to the columns of the measures,
+    looks its key up among the dimension's keys and groups under the key found
+    there. The whole is one lazy plan, so a view over it stays right as lines
+    arrive, and the fact table is read once.
     """
-    dim_keys = dim.select(F.col(key).alias("_dk"))
-    fact_keys = lines.select(key).distinct()
-    orphan_keys = fact_keys.join(dim_keys, F.col(key) == F.col("_dk"), "left_anti")
-    n_orphans = count_up_to(orphan_keys, orphan_key_bound)
-    if n_orphans == 0:
-        per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
-        return (attach(per_key, dim, key, attributes)
-                .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
-    if n_orphans <= orphan_key_bound:
-        # Few orphan keys: each line looks its key up in the broadcast set and
-        # orphans are regrouped under NULL before the one aggregation.
-        flagged = F.broadcast(orphan_keys.select(F.col(key).alias("_ok"),
-                                                 F.lit(True).alias("_orphan")))
-        mapped = (lines.join(flagged, F.col(key) == F.col("_ok"), "left")
-                  .withColumn(key, F.when(F.col("_orphan").isNull(), F.col(key))))
-        per_key = mapped.groupBy(key).agg(*[m.direct() for m in measures])
-        return attach(per_key, dim, key, attributes).drop("_dim_key")
-    per_key = lines.groupBy(key).agg(*[m.direct() for m in measures])
-    matched = (attach(per_key, dim, key, attributes)
-               .filter(F.col("_dim_key").isNotNull()).drop("_dim_key"))
-    orphan_lines = lines.join(orphan_keys, key, "left_semi")
-    orphan = (orphan_lines.agg(*[m.direct() for m in measures], F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 0)
-              .select(F.lit(None).cast(lines.schema[key].dataType).alias(key),
-                      *[m.name for m in measures],
-                      *[F.lit(None).cast(dim.schema[a].dataType).alias(a)
-                        for a in attributes if a != key]))
-    return matched.unionByName(orphan)
+    keys = dim.select(F.col(key).alias("_dim_key"))
+    used = dict.fromkeys([key, *(m.column for m in measures if m.column)])
+    found = lines.select(*used).join(keys, F.col(key) == F.col("_dim_key"), "left")
+    per_key = (found.groupBy("_dim_key").agg(*[m.direct() for m in measures])
+               .withColumnRenamed("_dim_key", key))
+    return attach(per_key, dim, key, attributes).drop("_dim_key")
 
 
 def rollup_to_keys(lines: DataFrame, dim: DataFrame, key: str,

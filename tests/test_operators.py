@@ -12,7 +12,6 @@ from galena.operators.maintenance import (Rule, check_constraints, extend_dimens
                                           incremental_load, insert_ignore, latest_per_key,
                                           upsert_latest)
 from galena.operators.ranking import dense_rank_table, rank_at_most, top_k, with_dense_ranks
-from galena.operators.sizing import broadcast_if_bounded
 from galena.operators.star import Measure, rollup_to_attributes, rollup_to_keys, rollup_to_rows
 from tests.compare import assert_same_rows, rows_of
 
@@ -131,14 +130,13 @@ def test_lookups_keep_row_counts(spark):
     rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, None), (4, "Z")], "id int, name string")
     ref = spark.createDataFrame([("A", 20, "x"), ("A", 10, "y"), ("B", 5, None)],
                                 "ref_name string, ref_id int, contact string")
-    out = lookup_first(rows, ref, F.col("name"), "ref_name", "ref_id", ["contact"], bound=100)
+    out = lookup_first(rows, ref, F.col("name"), "ref_name", "ref_id", ["contact"])
     got = {r["id"]: r["contact"] for r in out.collect()}
     assert got == {1: "y", 2: None, 3: None, 4: None}
     matched, rest = lookup_split(rows, ref, F.col("name"), "ref_name", "ref_id", ["contact"])
     assert matched.count() + rest.count() == rows.count() == 4
     yes, no = conditional_split(rows, F.col("name") == "A")
     assert yes.count() == 1 and no.count() == 3
-    assert broadcast_if_bounded(rows, 10) is not rows
 
 
 def test_check_constraints_counts_every_rule(spark):
@@ -182,3 +180,24 @@ def test_retention_rewrites_a_new_version(spark, tmp_path):
     assert sorted(r["customer_key"] for r in first.collect()) == [3]
     second = warehouse.retain_customers(spark, str(tmp_path))
     assert second.count() == 1 and versions(spark, str(tmp_path), "dim_customers") == [1, 2, 3]
+
+
+def test_dense_ranks_do_not_depend_on_exchange_reuse(spark):
+    from galena.operators.ranking import dense_rank_table
+
+    values = spark.range(100_000).selectExpr("id * 7 % 100003 as v")
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        ranks = dense_rank_table(values, "v", "r", ascending=True)
+        assert tuple(ranks.selectExpr("count(distinct r)", "min(r)", "max(r)").first()) == (100_000, 1, 100_000)
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_report_view_keeps_orphan_lines_that_arrive_later(spark, tmp_path):
+    lines, keys = str(tmp_path / "lines"), spark.createDataFrame([(1, "one")], "k long, name string")
+    spark.createDataFrame([(1, "o1")], "k long, o string").write.parquet(lines)
+    report = rollup_to_rows(spark.read.parquet(lines), keys, "k", ["name"], [Measure("orders", "distinct", "o")])
+    assert [tuple(r) for r in report.select("k", "orders").collect()] == [(1, 1)]
+    spark.createDataFrame([(5, "o2"), (None, "o2"), (6, "o3")], "k long, o string").write.mode("append").parquet(lines)
+    report = rollup_to_rows(spark.read.parquet(lines), keys, "k", ["name"], [Measure("orders", "distinct", "o")])
+    assert {r["k"]: r["orders"] for r in report.collect()} == {1: 1, None: 2}
