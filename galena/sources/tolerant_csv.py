@@ -2,44 +2,41 @@
 
 Quoted fields may hold commas and newlines, so the file is parsed by the
 CSV reader in multi-line mode (such files are not splittable: one task per
-file, so split large inputs into many files). Records are read into a wide
-row of optional fields where an empty field is the empty string and a
-missing field is NULL, which lets the field count be read off the row:
-short records are rejected, long ones truncated, blank lines skipped and a
-header line recognised by its first field.
+file, so split large inputs into many files). The reader keeps the raw text of
+records whose field count differs from the columns; their fields are counted
+there: short records are rejected, long ones truncated, blank lines skipped. A
+header line is recognised by its first field. Empty fields, quoted or not, are
+empty strings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_FIELDS = 64
-# A null marker that cannot occur in text, so empty fields stay empty strings.
-NULL_MARKER = "\u0000"
+
+def field_count(record: Column) -> Column:
+    """Fields of a raw record: separators outside quotes, plus one."""
+    bare = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 def read_csv_tolerant(spark: SparkSession, path: str, columns: list[str],
                       encoding: str = "ISO-8859-1",
                       header_first_field: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``columns``, rejects with the raw fields and reason)."""
-    width = max(MAX_FIELDS, len(columns) + 1)
-    schema = ", ".join(f"_f{i} string" for i in range(width))
-    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True)
-           .option("encoding", encoding).option("escape", '"').option("quote", '"')
-           .option("nullValue", NULL_MARKER).option("emptyValue", "")
-           .option("mode", "PERMISSIVE").csv(path))
-    fields = [F.col(f"_f{i}") for i in range(width)]
-    n = F.size(F.filter(F.array(*fields), lambda x: x.isNotNull()))
-    counted = raw.withColumn("_n", n)
-    blank = (F.col("_n") == 0) | ((F.col("_n") == 1) & (F.trim("_f0") == ""))
-    header = F.coalesce(F.col("_f0") == F.lit(header_first_field), F.lit(False)) \
-        if header_first_field else F.lit(False)
-    body = counted.filter(~blank & ~header)
-    short = F.col("_n") < len(columns)
-    rows = body.filter(~short).select(*[F.col(f"_f{i}").alias(c) for i, c in enumerate(columns)])
-    rejects = body.filter(short).select(
-        F.array_join(F.filter(F.array(*fields), lambda x: x.isNotNull()), ",").alias("raw"),
-        F.col("_n").alias("field_count"),
+    """(rows with ``columns``, rejects with the raw record and reason)."""
+    names = [f"_f{i}" for i in range(len(columns))]
+    schema = ", ".join(f"{n} string" for n in [*names, "_raw"])
+    records = (spark.read.schema(schema).option("header", False).option("multiLine", True)
+               .option("encoding", encoding).option("escape", '"').option("quote", '"')
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw").csv(path))
+    header = F.col("_f0").eqNullSafe(F.lit(header_first_field)) if header_first_field else F.lit(False)
+    blank = F.coalesce(F.trim(F.regexp_replace("_raw", r"[\r\n]", "")) == "", F.lit(False))
+    fields = F.when(F.col("_raw").isNull(), len(columns)).otherwise(field_count(F.col("_raw")))
+    body = records.filter(~blank & ~header).withColumn("_n", fields)
+    rows = body.filter(F.col("_n") >= len(columns)).select(
+        *[F.coalesce(n, F.lit("")).alias(c) for n, c in zip(names, columns)])
+    rejects = body.filter(F.col("_n") < len(columns)).select(
+        F.regexp_replace("_raw", r"[\r\n]+$", "").alias("raw"), F.col("_n").alias("field_count"),
         F.lit(f"fewer than {len(columns)} fields").alias("reason"))
     return rows, rejects

@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     """Complete version numbers of table ``name``, ascending."""
     fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/{name}")
@@ -49,15 +54,17 @@ def _all_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m)
 
 
+def next_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the next version of a table goes: after every earlier attempt,
+    complete or not, so an interrupted load never blocks later ones."""
+    return f"{root.rstrip('/')}/{name}/v{max(_all_versions(spark, root, name), default=0) + 1}"
+
+
 def write_next(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write ``df`` as the next version (after every earlier attempt,
-    complete or not) and return it read back."""
-    spark = df.sparkSession
-    v = _all_versions(spark, root, name)
-    n = (v[-1] + 1) if v else 1
-    path = f"{root.rstrip('/')}/{name}/v{n}"
+    """Write ``df`` as the next version and return it read back."""
+    path = next_path(df.sparkSession, root, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def job_table(spark: SparkSession, job: str, source: str, name: str, df: DataFrame) -> DataFrame:

@@ -13,18 +13,18 @@ from galena.sources.tolerant_csv import read_csv_tolerant
 
 
 def test_csv_json_xml_union_and_conversion(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("name,height,weight\nAli,65.78,112.99\nBea,71.52,136.49\n")
-    (tmp_path / "b.json").write_text('{"name":"Cid","height":69.4,"weight":153.03}\n'
-                                     '{"name":"Ali","height":65.78,"weight":112.99}\n')
-    (tmp_path / "c.xml").write_text("<people><person><name>Dee</name><height>68.2</height>"
-                                    "<weight>142.34</weight></person></people>")
+    (tmp_path / "a.csv").write_text("name,height,weight\nIda,60.0,100.0\nPer,80.0,200.0\n")
+    (tmp_path / "b.json").write_text('{"name":"Lux","height":50.5,"weight":90.5}\n'
+                                     '{"name":"Ida","height":60.0,"weight":100.0}\n')
+    (tmp_path / "c.xml").write_text("<people><person><name>Mo</name><height>77.0</height>"
+                                    "<weight>181.5</weight></person></people>")
     (tmp_path / ".hidden.csv").write_text("name,height,weight\nZed,1,1\n")
     (tmp_path / "transformed_data.csv").write_text("name,height,weight\nOld,1,1\n")
     people = measurements.read_measurements(spark, str(tmp_path))
     assert people.count() == 5
     got = {(r["name"], r["height"], r["weight"])
            for r in measurements.convert_measurements(people).collect()}
-    assert ("Ali", 1.67, 51.25) in got
+    assert ("Ida", 1.52, 45.36) in got
     out = measurements.measurements_job(spark, str(tmp_path), str(tmp_path / "out_csv"),
                                         str(tmp_path / "out_table"))
     assert out.count() == 5
@@ -51,12 +51,12 @@ def test_csv_directory_skips_dot_files_and_output(spark, tmp_path):
 def test_tolerant_csv(spark, tmp_path):
     # Made-up rows: a header, a blank line, a quoted comma and newline, a
     # short record, a long record and a Latin-1 character.
-    text = ('id,a,b\n\n1,"x, y","multi\nline"\n2,short\n3,p,q,extra\n4,caf\xe9,z\n')
+    text = ('id,a,b\n\n1,"x, y","multi\nline"\n2,short\n3,p,q,extra\n5,,\n6,,,\n4,caf\xe9,z\n')
     (tmp_path / "t.csv").write_bytes(text.encode("latin-1"))
     rows, rejects = read_csv_tolerant(spark, str(tmp_path / "t.csv"), ["id", "a", "b"],
                                       header_first_field="id")
     got = {r["id"]: (r["a"], r["b"]) for r in rows.collect()}
-    assert got == {"1": ("x, y", "multi\nline"), "3": ("p", "q"), "4": ("café", "z")}
+    assert got == {"1": ("x, y", "multi\nline"), "3": ("p", "q"), "4": ("café", "z"), "5": ("", ""), "6": ("", "")}
     assert [r["field_count"] for r in rejects.collect()] == [2]
 
 
@@ -85,20 +85,20 @@ def test_star_schema_load_round_trip(spark, tmp_path):
 
 def test_build_product_dimension(spark):
     crm = spark.createDataFrame([
-        (1, "CO-RF-FR-R92B-58", "HL Road Frame ", 10, "R ", dt.date(2011, 7, 1), dt.date(2012, 1, 1)),
-        (2, "CO-RF-FR-R92B-58", "HL Road Frame", 12, "R ", dt.date(2013, 7, 1), None),
-        (3, "CO-PE-PD-M282", "Pedal", None, None, dt.date(2013, 7, 1), None),
-        (4, "BI-MB-BK-M68B-38", " Mountain-200", 1000, "m", dt.date(2012, 7, 1), None)],
+        (1, "TO-HA-TK-100", "Claw Hammer ", 10, "R ", dt.date(2015, 3, 1), dt.date(2016, 3, 1)),
+        (2, "TO-HA-TK-100", "Claw Hammer", 12, "R ", dt.date(2016, 4, 1), None),
+        (3, "GA-XX-TK-200", "Hose", None, None, dt.date(2016, 4, 1), None),
+        (4, "LA-DE-TK-300", " Desk Lamp", 35, "m", dt.date(2018, 9, 1), None)],
         warehouse_load.CRM_PRODUCT_SCHEMA)
-    erp = spark.createDataFrame([("CO_RF", "Components", "Road Frames", "Yes"),
-                                 ("BI_MB", "Bikes", "Mountain Bikes", "Yes")],
+    erp = spark.createDataFrame([("TO_HA", "Tools", "Hammers", "Yes"),
+                                 ("LA_DE", "Lamps", "Desk Lamps", "Yes")],
                                 warehouse_load.ERP_CATEGORY_SCHEMA)
     dim = {r["product_number"]: r for r in
            warehouse_load.build_product_dimension(crm, erp, "2025-01-01").collect()}
-    assert sorted(dim) == ["BK-M68B-38", "FR-R92B-58", "PD-M282"]
-    assert dim["FR-R92B-58"]["cost"] == 12 and dim["FR-R92B-58"]["product_line"] == "Road"
-    assert dim["PD-M282"]["category"] is None and dim["PD-M282"]["product_line"] == "n/a"
-    assert dim["BK-M68B-38"]["product_line"] == "Mountain"
+    assert sorted(dim) == ["TK-100", "TK-200", "TK-300"]
+    assert dim["TK-100"]["cost"] == 12 and dim["TK-100"]["product_line"] == "Road"
+    assert dim["TK-200"]["category"] is None and dim["TK-200"]["product_line"] == "n/a"
+    assert dim["TK-300"]["product_line"] == "Mountain"
     assert sorted(r["product_key"] for r in dim.values()) == [1, 2, 3]
 
 
@@ -120,3 +120,18 @@ def test_catalog_listing_and_inline_rows(spark):
     cols = {r["name"]: (r["type"], r["max_length"])
             for r in catalog_columns(spark, "inline_t", {"name": 50}).collect()}
     assert cols == {"id": ("int", None), "name": ("string", 50)}
+
+
+def test_csv_round_trip_keeps_quotes_breaks_and_backslashes(spark, tmp_path):
+    # Made-up texts with everything that needs quoting.
+    texts = ['27" monitor, 4K', "two\nlines", "back\\slash\\", '"', "plain", " padded ", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    files.write_csv(df, str(tmp_path / "out"))
+    back = files.read_csv(spark, str(tmp_path / "out"), "id int, text string")
+    assert [r["text"] for r in back.orderBy("id").collect()] == texts
+
+
+def test_interrupted_version_does_not_block_the_next(spark, tmp_path):
+    (tmp_path / "t" / "v1").mkdir(parents=True)
+    versioned.write_next(spark.range(2), str(tmp_path), "t")
+    assert versioned.versions(spark, str(tmp_path), "t") == [2]
