@@ -12,27 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galena.sources.files import read_delimited_fields, read_fixed_width
+from galena.sources.files import read_delimited_fields
 from galena.sources.tables import SCHEMAS, Tables
+from galena.sources.versioned import is_folder
 from galena.streaming import toll as stream
 
 # Field positions (1-based) kept from each layout.
 VEHICLE_FIELDS = {"rowid": 1, "timestamp": 2, "vehicle_number": 3, "vehicle_type": 4}
 PLAZA_FIELDS = {"rowid": 1, "axles": 5, "plaza_id": 6, "plaza_code": 7}
-# Character spans (1-based, inclusive) of the payment layout: row id at the
-# start, payment and vehicle codes in characters 59-67 split at the space.
-PAYMENT_ROWID_SPAN = (1, 6)
-PAYMENT_CODES_SPAN = (59, 67)
+# The payment layout: the row id right-aligned in the first six characters,
+# payment and vehicle codes in characters 59-67, split at the space. A longer
+# row id moves the rest of its line to the right.
+PAYMENT_ROWID_WIDTH = 6
+PAYMENT_CODES_START = 59
 
 CONSOLIDATED = ["rowid", "timestamp", "vehicle_number", "vehicle_type", "axles", "plaza_id",
                 "plaza_code", "payment_code", "vehicle_code"]
 
 
 def read_payment_codes(spark: SparkSession, path: str) -> DataFrame:
-    raw = read_fixed_width(spark, path, {"rowid": PAYMENT_ROWID_SPAN,
-                                         "codes": PAYMENT_CODES_SPAN})
-    codes = F.split(F.trim("codes"), r"\s+")
-    return raw.select(F.trim("rowid").alias("rowid"), F.get(codes, 0).alias("payment_code"),
+    rowid = F.regexp_extract("value", r"^\s*(\S+)", 1)
+    moved = F.greatest(F.length(rowid) - PAYMENT_ROWID_WIDTH, F.lit(0))
+    codes = F.split(F.trim(F.substring(F.col("value"), moved + PAYMENT_CODES_START, F.lit(9))), r"\s+")
+    return spark.read.text(path).select(
+                      rowid.alias("rowid"), F.get(codes, 0).alias("payment_code"),
                       F.get(codes, 1).alias("vehicle_code"))
 
 
@@ -81,8 +84,11 @@ def toll_stream_to_table_job(spark, root):
     from galena.session import job_folder
 
     base = job_folder(spark, "toll_stream_to_table", root)
-    source = stream.file_source(spark, root, SCHEMAS["toll_messages"],
-                                glob="toll_messages.parquet")
+    table = f"{root.rstrip('/')}/toll_messages.parquet"
+    if is_folder(spark, table):
+        source = stream.file_source(spark, table, SCHEMAS["toll_messages"])
+    else:
+        source = stream.file_source(spark, root, SCHEMAS["toll_messages"], glob="toll_messages.parquet")
     q = stream.start_table_sink(source, f"{base}/table", f"{base}/rejects", f"{base}/state")
     q.awaitTermination()
     return stream.read_sink_table(spark, f"{base}/table")

@@ -67,11 +67,14 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, tmp_path):
 
 
 def test_consolidate_joins_on_row_id(spark, tmp_path):
-    vehicles = ["3,Fri Mar  1 00:40:51 2024,ABC1,car,2,VC001",
+    vehicles = ["12345678,Fri Mar  1 00:42:00 2024,LONG1,van,2,VC003",
+                "3,Fri Mar  1 00:40:51 2024,ABC1,car,2,VC001",
                 "1,Fri Mar  1 00:41:00 2024,XYZ9,truck,4,VC002"]
-    plazas = ["1\tFri Mar  1 00:41:00 2024\tXYZ9\ttruck\t4\t4002\tPC7",
+    plazas = ["12345678\tFri Mar  1 00:42:00 2024\tLONG1\tvan\t2\t4001\tPC9",
+              "1\tFri Mar  1 00:41:00 2024\tXYZ9\ttruck\t4\t4002\tPC7",
               "3\tFri Mar  1 00:40:51 2024\tABC1\tcar\t2\t4003\tPC8"]
-    pay = [("     1 Fri Mar  1 00:41:00 2024 XYZ9 4002".ljust(58) + "PTE VC002"),
+    pay = [("12345678 Fri Mar  1 00:42:00 2024 LONG1 4001".ljust(60) + "PTP VC003"),
+           ("     1 Fri Mar  1 00:41:00 2024 XYZ9 4002".ljust(58) + "PTE VC002"),
            ("     3 Fri Mar  1 00:40:51 2024 ABC1 4003".ljust(58) + "PTC VC001")]
     for name, lines in [("v.csv", vehicles), ("p.tsv", plazas), ("f.txt", pay)]:
         (tmp_path / name).write_text("\n".join(lines) + "\n")
@@ -80,6 +83,7 @@ def test_consolidate_joins_on_row_id(spark, tmp_path):
     rows = {r["rowid"]: r for r in out.collect()}
     assert rows["1"]["vehicle_type"] == "TRUCK" and rows["1"]["plaza_id"] == "4002"
     assert (rows["3"]["payment_code"], rows["3"]["vehicle_code"]) == ("PTC", "VC001")
+    assert (rows["12345678"]["payment_code"], rows["12345678"]["vehicle_code"]) == ("PTP", "VC003")
     assert out.columns == toll.CONSOLIDATED
     assert out.filter(F.col("axles").isNull()).count() == 0
 
@@ -104,3 +108,10 @@ def test_stream_resumes_with_new_files_only(spark, tmp_path):
     batch = stream.stream_parse_toll(spark.read.schema(schema).parquet(str(src) + "/*"))
     assert sorted(map(tuple, table.collect())) == \
         sorted(map(tuple, batch.drop("msg_offset").collect()))
+
+
+def test_table_job_reads_every_part_file_once(spark, tmp_path):
+    table = tmp_path / "gold" / "toll_messages.parquet"
+    frame(spark).repartition(4).write.parquet(str(table))
+    for _ in range(2):
+        assert toll.toll_stream_to_table_job(spark, str(tmp_path / "gold")).count() == 3
