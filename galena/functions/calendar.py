@@ -39,7 +39,7 @@ def parse_iso_date(text) -> Column:
     gives NULL."""
     text = as_col(text)
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+                  text.try_cast("date"))
 
 
 def iso_date_text(date) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from galena.functions.calendar import iso_date_text, parse_iso_date
 from galena.operators.lookup import lookup_first
 from galena.operators.maintenance import incremental_load, latest_per_key
-from galena.operators.sizing import broadcast_if_bounded
 from galena.sources.files import read_csv, write_csv
 from galena.sources.versioned import job_table
 from galena.sources.tables import Tables
@@ -30,8 +29,6 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Rates are one row per quoted currency and day: bounded by the calendar and
 # the currency list, not by the transactions. Broadcast only within this bound.
-RATE_ROWS_BOUND = 5_000_000
-SUPPLIER_ROWS_BOUND = 1_000_000
 
 TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "supplier_name",
                        "transaction_date", "amount", "currency"]
@@ -100,9 +97,8 @@ def fx_convert(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Each transaction with the rate of its currency and date (exact match),
     1.0 and ``rate_missing`` when there is none, and ``amount_usd``."""
     keyed = latest_per_key(rates, ["from_currency", "effective_date"], "to_currency")
-    r = broadcast_if_bounded(
-        keyed.select(F.col("from_currency").alias("_cur"), F.col("effective_date").alias("_day"),
-                     F.col("exchange_rate").alias("_rate")), RATE_ROWS_BOUND)
+    r = keyed.select(F.col("from_currency").alias("_cur"), F.col("effective_date").alias("_day"),
+                     F.col("exchange_rate").alias("_rate"))
     joined = transactions.join(
         r, (F.col("currency") == F.col("_cur")) & (F.col("transaction_date") == F.col("_day")),
         "left")
@@ -118,9 +114,7 @@ def fx_convert_undated(transactions: DataFrame, rates_as_given: DataFrame) -> Da
     quoted currency) and matched on the quoted currency alone, taking the
     most recent day's rate; ``amount_usd = amount * rate``."""
     latest = latest_per_key(rates_as_given, ["to_currency"], "effective_date")
-    r = broadcast_if_bounded(latest.select(F.col("to_currency").alias("_cur"),
-                                           F.col("exchange_rate").alias("_rate")),
-                             RATE_ROWS_BOUND)
+    r = latest.select(F.col("to_currency").alias("_cur"), F.col("exchange_rate").alias("_rate"))
     joined = transactions.join(r, F.col("currency") == F.col("_cur"), "left")
     return joined.select(
         *TRANSACTION_COLUMNS,
@@ -164,8 +158,7 @@ def enrich_transactions(transactions: DataFrame, customers: DataFrame,
         F.col("contact_name").alias("supplier_contact_name"),
         F.col("phone").alias("supplier_phone"))
     enriched = lookup_first(with_customer, supplier_ref, F.col("supplier_name"), "_s_name",
-                            "_s_id", ["supplier_contact_name", "supplier_phone"],
-                            bound=SUPPLIER_ROWS_BOUND)
+                            "_s_id", ["supplier_contact_name", "supplier_phone"])
     cols = [*TRANSACTION_COLUMNS, "customer_name", "customer_email", "customer_phone",
             "amount_usd", "rate_missing", "supplier_contact_name", "supplier_phone"]
     if keep_rate:
@@ -260,33 +253,31 @@ def load_suppliers_job(spark, root):
     return job_table(spark, "load_suppliers", root, "suppliers", accepted)
 
 
-def _fact_load(spark, root) -> tuple[DataFrame, str]:
-    """Run the fact load once per input: the enriched rows with their rate
-    written as the fact table, missing-supplier rows copied to a header-less
-    CSV folder. Returns the written fact and the CSV folder."""
-    from galena.session import job_folder
-    from galena.sources.versioned import versions
-
-    t = _t(spark, root)
-    folder = job_folder(spark, "transaction_fact_load", root)
-    n = (versions(spark, folder, "fact") or [0])[-1] + 1
-    enriched = enrich_transactions(t.fin_transactions, t.fin_customers,
-                                   load_suppliers(t.fin_suppliers)[0], _rates(t), keep_rate=True)
-    fact_path, csv_path = f"{folder}/fact/v{n}", f"{folder}/missing_suppliers/v{n}"
-    load_transaction_fact(enriched, fact_path, csv_path)
-    return spark.read.parquet(fact_path), csv_path
+def _enriched(t: Tables) -> DataFrame:
+    return enrich_transactions(t.fin_transactions, t.fin_customers, load_suppliers(t.fin_suppliers)[0],
+                               _rates(t), keep_rate=True)
 
 
 def enrich_transactions_job(spark, root):
-    """The fact load: the table written, missing-supplier rows copied."""
-    fact, _ = _fact_load(spark, root)
-    return fact.drop("exchange_rate")
+    """The fact load: the table written as its next version, missing-supplier
+    rows copied to a header-less CSV folder."""
+    from galena.session import job_folder
+    from galena.sources.versioned import next_path
+
+    folder = job_folder(spark, "transaction_fact_load", root)
+    fact_path = next_path(spark, folder, "fact")
+    load_transaction_fact(_enriched(Tables(spark, root)), fact_path, next_path(spark, folder, "missing_suppliers"))
+    return spark.read.parquet(fact_path).drop("exchange_rate")
 
 
 def missing_suppliers_job(spark, root):
     """The missing-supplier file as written (header-less CSV), read back with
-    its columns."""
-    _, csv_path = _fact_load(spark, root)
+    its columns. Only these rows are written; the fact table stays as it is."""
+    from galena.session import job_folder
+    from galena.sources.versioned import next_path
+
+    csv_path = next_path(spark, job_folder(spark, "missing_suppliers", root), "file")
+    write_csv(missing_suppliers(_enriched(Tables(spark, root))), csv_path, header=False)
     schema = ("transaction_id bigint, customer_id bigint, supplier_name string, "
               "transaction_date date, amount decimal(10,2), currency string, "
               "customer_name string, customer_email string, customer_phone string, "

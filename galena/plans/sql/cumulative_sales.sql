@@ -6,5 +6,5 @@ WITH y AS (
 SELECT order_date, total_sales,
        (SUM(total_sales) OVER (ORDER BY order_date))::BIGINT AS running_total_sales,
        (SUM(avg_price) OVER (ORDER BY order_date))::BIGINT
-         // NULLIF(COUNT(avg_price) OVER (ORDER BY order_date), 0) AS moving_average_price
+         // COUNT(*) OVER (ORDER BY order_date) AS moving_average_price
 FROM y

@@ -199,10 +199,11 @@ def revenue_by_product_name(f: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def top_products(f: DataFrame, p: DataFrame, k: int = 5, best: bool = True) -> DataFrame:
-    """The ``k`` best (or worst) product names by revenue; ties by name."""
+    """The ``k`` best (or worst) product names by revenue; ties by name. A
+    product without any revenue figure ranks below all others."""
     rev = revenue_by_product_name(f, p)
     measure = (F.col("total_revenue").desc_nulls_last() if best
-               else F.col("total_revenue").asc_nulls_last())
+               else F.col("total_revenue").asc_nulls_first())
     return top_k(rev, [measure, F.col("product_name").asc_nulls_last()], k)
 
 
@@ -269,7 +270,7 @@ def cumulative_sales(f: DataFrame, grain: str = "year") -> DataFrame:
     return (per.select(
         "order_date", "total_sales",
         F.sum("total_sales").over(w).alias("running_total_sales"),
-        int_div(F.sum("avg_price").over(w), F.count("avg_price").over(w))
+        int_div(F.sum("avg_price").over(w), F.count(F.lit(1)).over(w))
         .alias("moving_average_price"))
         .orderBy("order_date"))
 

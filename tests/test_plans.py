@@ -30,7 +30,7 @@ JOBS = {
 # Windows over one partition whose input is bounded by the calendar (years)
 # or by four quarters.
 CALENDAR_BOUNDED = {"cumulative_sales", "quarterly_top_products"}
-PYTHON_ALLOWED = {"basket_pairs"}
+PYTHON_ALLOWED = set()
 
 
 def executed_plan(df):

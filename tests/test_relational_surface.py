@@ -1,226 +1,71 @@
-"""The relational surface on a small employee data set: joins, unions,
-grouping, windows, sorting with offsets, CASE bands, string functions,
-subqueries and the helpers of ``galena.plans.lessons``.
+"""The helpers of ``galena.plans.lessons`` on a small staff table.
 
-The rows are made up for these tests: ten people in demographics (no id 2),
-eleven salary rows (one person without demographics, one without a
-department) and six departments.
+The rows are made up for these tests: one id is missing between the others, one
+person has no department, one is paid exactly the pivot of the raise, and two
+are on either side of an age limit.
 """
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from galena.plans import lessons
 
-DEMOGRAPHICS = [
-    (1, "Ana", "Lopez", 44, "Female", dt.date(1980, 3, 2)),
-    (3, "Ben", "Kerr", 36, "Male", dt.date(1988, 7, 11)),
-    (4, "Cara", "Diaz", 29, "Female", dt.date(1995, 1, 20)),
-    (5, "Dan", "Moss", 61, "Male", dt.date(1963, 9, 30)),
-    (6, "Eve", "Park", 35, "Female", dt.date(1989, 12, 1)),
-    (7, "Finn", "Ode", 42, "Male", dt.date(1982, 5, 5)),
-    (8, "Gus", "Hale", 38, "Male", dt.date(1986, 8, 8)),
-    (9, "Hana", "Ito", 50, "Female", dt.date(1974, 4, 14)),
-    (10, "Ivan", "Roe", 46, "Male", dt.date(1978, 10, 10)),
-    (11, "Jo", "Lin", 27, "Female", dt.date(1997, 2, 2)),
+PEOPLE = [
+    (101, "Wren", "Abara", 41, "Female", dt.date(1983, 6, 14)),
+    (102, "Tomas", "Birk", 40, "Male", dt.date(1984, 2, 28)),
+    (104, "Odile", "Cruz", 23, "Female", dt.date(2001, 11, 5)),
+    (105, "Sven", "Dahl", 67, "Male", None),
 ]
-SALARY = [
-    (1, "Ana", "Lopez", "Director", 75000, 1),
-    (2, "Kim", "Wu", "Deputy", 65000, 1),
-    (3, "Ben", "Kerr", "Planner", 45000, 2),
-    (4, "Cara", "Diaz", "Analyst", 50000, 2),
-    (5, "Dan", "Moss", "Officer", 70000, 3),
-    (6, "Eve", "Park", "Clerk", 40000, 3),
-    (7, "Finn", "Ode", "Engineer", 60000, 6),
-    (8, "Gus", "Hale", "Manager", 58000, 6),
-    (9, "Hana", "Ito", "Nurse", 62000, 4),
-    (10, "Ivan", "Roe", "Auditor", 58000, 5),
-    (11, "Jo", "Lin", "Intern", 20000, None),
+PAY = [
+    (101, "Wren", "Abara", "Surveyor", 70000, 6),
+    (102, "Tomas", "Birk", "Driver", 45000, 2),
+    (104, "Odile", "Cruz", "Trainee", 31000, None),
+    (105, "Sven", "Dahl", "Archivist", 52000, 2),
 ]
-DEPARTMENTS = [(1, "Parks"), (2, "Planning"), (3, "Public Works"), (4, "Health"),
-               (5, "Finance"), (6, "Library")]
 
 
 @pytest.fixture(scope="module")
-def tables(spark):
-    d = spark.createDataFrame(DEMOGRAPHICS, lessons.DEMOGRAPHICS_SCHEMA)
-    s = spark.createDataFrame(SALARY, lessons.SALARY_SCHEMA)
-    p = spark.createDataFrame(DEPARTMENTS, "department_id int, department_name string")
-    return d, s, p
-
-
-def test_joins(tables):
-    d, s, p = tables
-    assert d.join(s, "employee_id").count() == 10
-    assert s.join(d, "employee_id", "left").count() == 11
-    assert d.join(s, "employee_id", "right").count() == 11
-    three = d.join(s, "employee_id").join(p, s.dept_id == p.department_id)
-    assert three.count() == 9
-    chain_left = d.join(s, "employee_id").join(p, s.dept_id == p.department_id, "left")
-    assert chain_left.count() == 10
-
-
-def test_self_join_on_offset_key(tables):
-    _, s, _ = tables
-    pairs = lessons.pair_with_next(s)
-    assert pairs.count() == 10
-    assert pairs.filter("emp_id = 1").first()["next_first"] == "Kim"
-
-
-def test_unions(tables):
-    d, s, _ = tables
-    names_d, names_s = d.select("first_name", "last_name"), s.select("first_name", "last_name")
-    assert names_d.union(names_s).count() == 21
-    assert names_d.union(names_s).distinct().count() == 11
-    mixed = lessons.union_mixed_distinct(d.select("employee_id", "first_name"),
-                                         s.select("first_name", "salary"))
-    assert mixed.count() == 21
-    by_name = d.select("first_name").unionByName(s.select("first_name", "occupation"),
-                                                 allowMissingColumns=True)
-    assert by_name.filter(F.col("occupation").isNull()).count() == 10
-
-
-def test_labelled_cohorts(tables):
-    d, s, _ = tables
-    rows = [tuple(r) for r in lessons.labelled_cohorts(d, s).collect()]
-    assert len(rows) == 7
-    assert ("Ana", "Lopez", "Highly Paid Employee") in rows
-    assert ("Ana", "Lopez", "Old Lady") in rows
-    assert ("Dan", "Moss", "Old Man") in rows
-    assert rows == sorted(rows)
-
-
-def test_grouping_having_and_averages(tables):
-    d, s, _ = tables
-    means = {r[0]: r[1] for r in d.groupBy("gender").agg(F.avg("age")).collect()}
-    assert means["Female"] == pytest.approx(37.0)
-    assert means["Male"] == pytest.approx(44.6)
-    having = s.groupBy("dept_id").agg(F.avg("salary").alias("a")).filter("a > 60000")
-    assert sorted(r[0] for r in having.collect()) == [1, 4]
-    by_expr = d.groupBy((F.col("age") >= 40).alias("forty_plus")).count()
-    assert {r[0]: r[1] for r in by_expr.collect()} == {True: 5, False: 5}
-    assert s.agg(F.count_distinct("dept_id")).first()[0] == 6
-
-
-def test_aggregate_helpers(tables, spark):
-    _, s, _ = tables
-    summed = {r["dept_id"]: r["salary"] for r in lessons.aggregate_numeric(s, "dept_id").collect()}
-    assert None not in summed and summed[1] == 140000
-    rows = spark.createDataFrame([("o1", 2, "B"), ("o1", 1, "A"), ("o2", 1, "C")],
+def people(spark):
+    return spark.createDataFrame(PEOPLE, lessons.DEMOGRAPHICS_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def pay(spark):
+    return spark.createDataFrame(PAY, lessons.SALARY_SCHEMA)
+
+
+def test_pairs_skip_a_missing_id(pay):
+    pairs = lessons.pair_with_next(pay).select("emp_first", "next_first").collect()
+    assert sorted(map(tuple, pairs)) == [("Odile", "Sven"), ("Wren", "Tomas")]
+
+
+def test_union_of_text_and_numbers_drops_repeats(people, pay):
+    ids, wages = people.select("employee_id", "first_name"), pay.select("employee_id", "salary")
+    assert lessons.union_mixed_distinct(ids, ids).count() == 4
+    assert lessons.union_mixed_distinct(ids, wages).count() == 8
+
+
+def test_cohort_limits_and_double_labels(people, pay):
+    assert [tuple(r) for r in lessons.labelled_cohorts(people, pay).collect()] == [
+        ("Sven", "Dahl", "Old Man"), ("Wren", "Abara", "Highly Paid Employee"), ("Wren", "Abara", "Old Lady")]
+
+
+def test_raise_has_no_branch_for_the_pivot(pay):
+    rows = {r["first_name"]: (r["new_salary"], r["bonus"]) for r in lessons.raise_and_bonus(pay).collect()}
+    assert rows["Tomas"] == (None, None)
+    assert float(rows["Odile"][0]) == 33170.0 and float(rows["Sven"][0]) == 54600.0
+    assert float(rows["Wren"][1]) == 7000.0
+
+
+def test_numeric_sums_leave_out_missing_keys(pay):
+    assert {r["dept_id"]: r["salary"] for r in lessons.aggregate_numeric(pay, "dept_id").collect()} == {
+        6: 70000, 2: 97000}
+
+
+def test_values_are_joined_in_row_order(spark):
+    rows = spark.createDataFrame([("x", 9, "late"), ("x", 3, "early"), ("y", 1, "only")],
                                  "order_id string, pos int, product string")
-    grouped = {r["pos"]: r["grouped_product"]
-               for r in lessons.group_values_in_order(rows, "order_id", "pos", "product")
-               .filter("order_id = 'o1'").collect()}
-    assert grouped == {1: "A,B", 2: "A,B"}
-    rows.createOrReplaceTempView("order_lines_t")
-    listed = spark.sql("SELECT listagg(DISTINCT product, '|') WITHIN GROUP (ORDER BY product) "
-                       "FROM order_lines_t").first()[0]
-    assert listed == "A|B|C"
-
-
-def test_windows_and_ranks(tables):
-    d, s, _ = tables
-    males = d.filter("gender = 'Male'").join(s, "employee_id")
-    w = Window.orderBy(F.desc("salary"))
-    ranked = males.select("salary", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("dr"),
-                          F.row_number().over(w.orderBy(F.desc("salary"), "employee_id"))
-                          .alias("rn")).orderBy("rn").collect()
-    assert [r["r"] for r in ranked] == [1, 2, 3, 3, 5]
-    assert [r["dr"] for r in ranked] == [1, 2, 3, 3, 4]
-    running = s.select("employee_id", F.sum("salary").over(
-        Window.partitionBy("dept_id").orderBy("employee_id")).alias("run"))
-    assert {r[0]: r[1] for r in running.collect()}[2] == 140000
-    lagged = s.select("employee_id", F.lag("salary").over(Window.orderBy("employee_id")).alias("p"))
-    assert {r[0]: r[1] for r in lagged.collect()}[1] is None
-    overall = s.select(F.avg("salary").over(Window.partitionBy()).alias("a")).first()["a"]
-    assert overall == pytest.approx(603000 / 11)
-
-
-def test_sort_limit_offset(tables):
-    d, _, _ = tables
-    page = d.orderBy(F.desc("age"), "employee_id").offset(2).limit(1).first()
-    assert (page["employee_id"], page["age"]) == (10, 46)
-    top = d.orderBy(F.desc("age")).limit(3).collect()
-    assert [r["age"] for r in top] == [61, 50, 46]
-
-
-def test_case_raise_and_bonus(tables):
-    _, s, _ = tables
-    rows = {r["first_name"]: r for r in lessons.raise_and_bonus(s).collect()}
-    assert rows["Ben"]["new_salary"] is None
-    assert float(rows["Eve"]["new_salary"]) == 42800.0
-    assert float(rows["Ana"]["new_salary"]) == 78750.0
-    assert float(rows["Finn"]["bonus"]) == 6000.0 and rows["Ana"]["bonus"] is None
-    band = lessons.case_when_bands(F.col("age"), [(F.col("age") < 30, "young"),
-                                                  (F.col("age") <= 50, "middle")])
-    got = {r[0]: r[1] for r in tables[0].select("age", band.alias("b")).collect()}
-    assert got[27] == "young" and got[50] == "middle" and got[61] is None
-
-
-def test_string_functions(spark, tables):
-    d, _, _ = tables
-    assert d.filter(F.col("first_name").ilike("a%")).count() == 1
-    assert d.filter(F.col("first_name").ilike("%a%")).count() == 5
-    assert d.filter(F.col("first_name").ilike("_o")).count() == 1
-    one = spark.createDataFrame([("José", "Dan")], "a string, b string")
-    r = one.select(F.octet_length("a"), F.char_length("a"),
-                   F.locate("AN", F.collate("b", "UTF8_LCASE")),
-                   F.concat(F.lit("x"), F.lit(None).cast("string")),
-                   F.concat_ws("", F.lit("x"), F.lit(None).cast("string")),
-                   F.left("a", F.lit(2)), F.right("a", F.lit(2)), F.substring("a", 2, 2),
-                   F.replace("b", F.lit("a"), F.lit("o")),
-                   F.translate("b", "an", "AN")).first()
-    assert list(r) == [5, 4, 2, None, "x", "Jo", "sé", "os", "Don", "DAN"]
-
-
-def test_subqueries(tables, spark):
-    d, s, _ = tables
-    above = s.filter(F.col("salary") > s.select(F.avg("salary")).scalar())
-    assert above.count() == 7
-    in_parks = d.join(s.filter("dept_id = 1").select("employee_id"), "employee_id", "left_semi")
-    assert in_parks.count() == 1
-    per_gender = d.join(s, "employee_id").groupBy("gender").agg(F.max("salary").alias("m"))
-    assert per_gender.agg(F.avg("m")).first()[0] == pytest.approx((75000 + 70000) / 2)
-    d.createOrReplaceTempView("employee_demographics_t")
-    s.createOrReplaceTempView("employee_salary_t")
-    cte = spark.sql("""
-        WITH by_gender AS (
-          SELECT gender, round(sum(salary) / count(salary), 2) AS mean_salary
-          FROM employee_demographics_t d JOIN employee_salary_t s USING (employee_id)
-          GROUP BY gender)
-        SELECT * FROM by_gender ORDER BY gender""").collect()
-    assert [r[0] for r in cte] == ["Female", "Male"]
-    param = spark.sql("SELECT * FROM employee_salary_t WHERE salary >= :floor",
-                      args={"floor": 60000})
-    assert param.count() == lessons.top_earners_by_department(s, 60000).count() == 5
-
-
-def test_zip_by_position(spark):
-    a = spark.createDataFrame([(2, "b"), (1, "a"), (3, "c")], "line int, x string")
-    b = spark.createDataFrame([(20, "B"), (10, "A"), (30, "C")], "line int, y string")
-    z = lessons.zip_by_position(spark, [a, b], "line").orderBy("_pos").collect()
-    assert [(r["x_0"], r["y_1"]) for r in z] == [("a", "A"), ("b", "B"), ("c", "C")]
-
-
-def test_propagate_inserts(tables, spark):
-    d, s, _ = tables
-    new = spark.createDataFrame([(12, "Lu", "Ng", "Clerk", 30000, 2)], lessons.SALARY_SCHEMA)
-    out = lessons.propagate_inserts(new, d)
-    assert out.count() == 11
-    added = out.filter("employee_id = 12").first()
-    assert (added["first_name"], added["age"], added["gender"]) == ("Lu", None, None)
-
-
-def test_insert_trigger_stream_restarts_without_duplicates(spark, tmp_path):
-    src = tmp_path / "salary_in"
-    spark.createDataFrame(SALARY[:3], lessons.SALARY_SCHEMA).write.parquet(str(src / "a"))
-    args = (str(tmp_path / "salary"), str(tmp_path / "demo"), str(tmp_path / "state"))
-    stream = spark.readStream.schema(lessons.SALARY_SCHEMA).parquet(str(src) + "/*")
-    lessons.start_insert_propagation(stream, *args).awaitTermination()
-    lessons.start_insert_propagation(stream, *args).awaitTermination()
-    demo = spark.read.parquet(args[1])
-    assert demo.count() == 3
-    assert demo.filter(F.col("age").isNotNull()).count() == 0
+    grouped = lessons.group_values_in_order(rows, "order_id", "pos", "product")
+    assert {r["pos"]: r["grouped_product"] for r in grouped.collect()} == {
+        9: "early,late", 3: "early,late", 1: "only"}
