@@ -20,16 +20,16 @@ import sys
 import unicodedata
 from array import array
 from bisect import bisect_right
-from functools import cache
+from functools import cache, cached_property
 from itertools import accumulate
 from struct import pack
 
 import ahocorasick
 
 END_OF_WORD = "Ā"  # stands for the end-of-word suffix in spellings
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 200_000
 MAX_CACHED_LENGTH = 48
-MAX_CACHED_PAIRS = 600_000
+MAX_CACHED_PAIRS = 300_000
 LATIN_SPACE = r"\t-\r \x85\xa0"
 WHITE_SPACE = LATIN_SPACE + r"\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -133,17 +133,24 @@ class Vocabulary:
             self.bytes[i] = text.encode()
         self.start = size
         self.lengths = [0] * size
-        self.automaton = ahocorasick.Automaton()
-        for text, i in ids.items():
+        self._spellings = ids
+        self._known: dict[int, bool] = {}
+        self._encoded: dict[str, bytes] = {}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a spelling; built by the first text to encode,
+        so that a process that only decodes never holds it."""
+        automaton = ahocorasick.Automaton()
+        for text, i in self._spellings.items():
             base = self.rank[i] < 0
             if base and len(text.rstrip(END_OF_WORD)) > 1:
                 continue  # never produced by a merge
             if base or self.compatible(self.left[i], self.right[i], self.rank[i]):
-                self.automaton.add_word(text, (i, len(text)))
+                automaton.add_word(text, (i, len(text)))
                 self.lengths[i] = len(text)
-        self.automaton.make_automaton()
-        self._known: dict[int, bool] = {}
-        self._encoded: dict[str, bytes] = {}
+        automaton.make_automaton()
+        return automaton
 
     def _read_splitting(self, spec: dict) -> None:
         steps = spec.get("pre_tokenizer") or {}

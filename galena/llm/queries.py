@@ -21,7 +21,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every document, decodes the ids again, and gives the number of
     tokens with digests of the ids and of the decoded text."""
     path = tokens.vocabulary_path(tokens.BYTE_LEVEL_FILE)
-    decoded = tokens.decode_documents(tokens.encode_documents(documents(spark, root), path), path)
+    decoded = tokens.encode_documents(documents(spark, root), path, spelled=True)
     return decoded.select(
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -58,21 +58,25 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, spelled: bool = False) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``token_ids``, the ids as
-    little-endian 32-bit integers. One row per input row, repeated rows
-    included; an empty or NULL text has no ids."""
+    little-endian 32-bit integers. With ``spelled``, ``text`` is what the ids
+    decode to, in the same pass. One row per input row, repeated rows included;
+    an empty or NULL text has no ids."""
     source = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def encode(batches):
-        encode_text = vocabulary(source.value).encode
+        vocab = vocabulary(source.value)
         for batch in batches:
-            ids = pa.array(map(encode_text, batch.column(1).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
+            ids = [vocab.encode(text) for text in batch.column(1).to_pylist()]
+            columns = {"doc_id": batch.column(0), "token_ids": pa.array(ids, pa.binary())}
+            if spelled:
+                columns["text"] = pa.array(map(vocab.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"doc_id {kind}, token_ids binary")
+    return texts.mapInArrow(encode, f"doc_id {kind}, token_ids binary" + ", text string" * spelled)
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
