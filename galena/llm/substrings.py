@@ -248,10 +248,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id are ordered by a hash of their text, those without an id come last, and
     a row given several times counts as one document.
     """
-    rows, found = packed(docs), repeats(docs)
+    rows, found = packed(docs).drop("text"), repeats(docs)
     joined = rows.join(found, same_document(rows, found), "left")
     clean = F.pandas_udf(_without, "text string, n_words long, n_removed long")
-    return joined.select("document", clean(F.coalesce(rows["text"], F.lit("")), "spans").alias("cleaned"))
+    return joined.select("document", clean(F.coalesce("document.text", F.lit("")), "spans").alias("cleaned"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
