@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galena.operators.ranking import dense_rank_table
+from galena.operators.sizing import materialize
 
 
 def incremental_load(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -111,18 +112,23 @@ class Rule:
 
 
 def rule_violations(tables: dict[str, DataFrame], rule: Rule) -> DataFrame:
-    """The rows of ``rule.table`` that break ``rule``."""
+    """The rows of ``rule.table`` that break ``rule``, whole.
+
+    Repeated and missing keys are found on the key column alone and written;
+    their rows are then picked by a join whose small side has a known size, so
+    that whole rows need not be shuffled."""
     df = tables[rule.table]
     c = F.col(rule.column)
     if rule.kind == "not_null":
         return df.filter(c.isNull())
-    if rule.kind == "unique":
-        counts = (df.filter(c.isNotNull()).groupBy(rule.column)
-                  .agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1))
-        return df.join(counts.select(rule.column), rule.column, "left_semi")
-    if rule.kind == "foreign_key":
-        parent = tables[rule.parent].select(F.col(rule.parent_column).alias("_pk"))
-        return df.filter(c.isNotNull()).join(parent, c == F.col("_pk"), "left_anti")
+    if rule.kind in ("unique", "foreign_key"):
+        keys = df.filter(c.isNotNull()).groupBy(rule.column).agg(F.count(F.lit(1)).alias("_copies"))
+        if rule.kind == "unique":
+            broken = keys.filter(F.col("_copies") > 1)
+        else:
+            parent = tables[rule.parent].select(F.col(rule.parent_column).alias("_pk"))
+            broken = keys.join(parent, c == F.col("_pk"), "left_anti")
+        return df.join(materialize(broken.select(rule.column)), rule.column, "left_semi")
     if rule.kind == "max_length":
         return df.filter(F.char_length(c) > rule.limit)
     raise ValueError(rule.kind)

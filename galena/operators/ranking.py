@@ -4,9 +4,9 @@ Global ranks are the trap at scale: ``rank().over(Window.orderBy(x))``
 without a partition moves every row into one task. The helpers here either
 let Spark push a per-partition limit below that single task
 (``top_k``, ``rank_at_most``: Spark plans ``TakeOrderedAndProject`` and
-``WindowGroupLimit``), or compute the rank with a range-partitioned sort
-and per-partition offsets (``dense_rank_desc``), so no task ever holds more
-than its range of the distinct values.
+``WindowGroupLimit``), or number the distinct values range by range and add
+per-range offsets (``dense_rank_desc``), so no task ever holds more than its
+range of the distinct values.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from galena.operators.sizing import materialize
 
@@ -37,6 +38,14 @@ def rank_at_most(df: DataFrame, order: Sequence[Column], k: int,
     return df.withColumn(name, fn.over(w).cast("int")).filter(F.col(name) <= k)
 
 
+def magnitude_range(value: Column, ascending: bool) -> Column:
+    """The range an integer falls into, in rank order, NULL last: 64 ranges for
+    each factor e of its magnitude, so a few thousand cover every long."""
+    v = value.cast("double")
+    step = F.floor(F.signum(v) * F.log1p(F.abs(v)) * 64).cast("int")
+    return F.coalesce(step if ascending else -step, F.lit(2**30))
+
+
 def dense_rank_table(df: DataFrame, value: str, name: str,
                      partition_by: Sequence[str] = (),
                      num_partitions: int | None = None,
@@ -45,11 +54,13 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
     dense rank of ``value`` descending (ascending if asked), NULL last,
     within the partition.
 
-    The pairs are range-partitioned by value, numbered inside each range, and
+    The pairs are split into ranges of values, numbered inside each range, and
     shifted by the number of values of the same group in earlier ranges, so
     no task holds more than its range. Only the per-range counts (ranges x
-    groups rows, a bound fixed by the partition count and the few groups)
-    are broadcast. Use a partitioned ``Window`` instead when the groups are
+    groups rows, a bound fixed by the number of ranges and the few groups)
+    are broadcast. Integers fall into ranges by their magnitude, which keeps
+    the result one lazy plan, as published views need; other values into
+    sampled ranges. Use a partitioned ``Window`` instead when the groups are
     many and small.
     """
     parts = list(partition_by)
@@ -60,10 +71,13 @@ def dense_rank_table(df: DataFrame, value: str, name: str,
                      F.col(value).alias("_v")).distinct()
     v_order = F.col("_v").asc_nulls_last() if ascending else F.col("_v").desc_nulls_last()
     order = [F.col(k).asc_nulls_first() for k in keys] + [v_order]
-    # The numbering and the counts below must see the same ranges, whose
-    # bounds are sampled, so the ranged values are written once.
-    ranged = materialize(vals.repartitionByRange(n, *order)
-                         .withColumn("_range", F.spark_partition_id()))
+    if isinstance(vals.schema["_v"].dataType, IntegralType):
+        ranged = vals.withColumn("_range", magnitude_range(F.col("_v"), ascending))
+    else:
+        # The numbering and the counts below must see the same ranges, whose
+        # bounds are sampled, so the ranged values are written once.
+        ranged = materialize(vals.repartitionByRange(n, *order)
+                             .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_range", *keys).orderBy(v_order)))

@@ -18,7 +18,10 @@ from galena.functions.calendar import parse_iso_date
 from galena.functions.text import first_integer, fold_name, split_list, text_or_empty
 from galena.operators.maintenance import extend_dimension
 from galena.operators.ranking import dense_rank_table, top_k
+from galena.operators.sizing import materialize
 from galena.sources.tables import Tables
+from galena.sources.tolerant_csv import read_csv_tolerant
+from galena.sources.versioned import read_latest, write_next
 
 TEXT_COLUMNS = ["show_id", "type", "title", "director", "cast_member", "country",
                 "date_added", "release_year", "rating", "duration", "listed_in",
@@ -109,20 +112,21 @@ def catalog_dimensions(accepted: DataFrame, classes: DataFrame | None = None) ->
     return ranked.select("entity", "entity_id", "entity_name")
 
 
-def catalog_bridges(accepted: DataFrame, dims: DataFrame,
-                    classes: DataFrame | None = None,
-                    dims_from_classes: bool = False) -> DataFrame:
+def catalog_bridges(accepted: DataFrame, dims: DataFrame) -> DataFrame:
     """(entity, show_id, entity_id, entity_name): distinct links from every
-    accepted copy of a show to the dimension row of each listed name.
+    accepted copy of a show to the dimension row of each listed name."""
+    names = entity_names(accepted)
+    return link_names(names, spelling_classes(names), dims)
+
+
+def link_names(names: DataFrame, classes: DataFrame, dims: DataFrame,
+               dims_from_classes: bool = False) -> DataFrame:
+    """The links of listed ``names`` to their dimension rows.
 
     Occurrences meet their class by exact spelling (a binary join). A class
     meets the dimension on its kept spelling when the dimension was built
     from these classes (``dims_from_classes``), else ignoring case and
     accents, as for a dimension extended from earlier loads."""
-    names = entity_names(accepted)
-    if classes is None:
-        classes = spelling_classes(names)
-    links = names.select("entity", "show_id", "name").distinct()
     if dims_from_classes:
         d = dims.select(F.col("entity").alias("_e"), "entity_id",
                         F.col("entity_name").alias("_dn"))
@@ -135,7 +139,7 @@ def catalog_bridges(accepted: DataFrame, dims: DataFrame,
         on = (F.col("entity") == F.col("_e")) & (F.col("_ckey") == F.col("_dkey"))
     to_id = spelled.join(d, on).select(F.col("entity").alias("_se"), F.col("name").alias("_sn"),
                                        "entity_id", F.col("_dn").alias("entity_name"))
-    joined = links.join(to_id, (F.col("entity") == F.col("_se")) & (F.col("name") == F.col("_sn")))
+    joined = names.join(to_id, (F.col("entity") == F.col("_se")) & (F.col("name") == F.col("_sn")))
     return joined.select("entity", "show_id", "entity_id", "entity_name").distinct()
 
 
@@ -202,20 +206,44 @@ def catalog_genre_reload(existing: DataFrame, accepted: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ the load
 
+TABLE_COUNTS = "table_name string, row_count bigint"
+
+
 def catalog_load(raw: DataFrame, warehouse: str) -> DataFrame:
     """Parse, build dimensions and bridges, and write the nine tables below
-    ``warehouse`` (plus ``rejected_titles``). Shows and bridges are replaced;
-    dimensions are read, extended with new names and written as the next
-    version, so ids survive reloads. Returns (table_name, row_count)."""
-    from galena.sources.versioned import read_latest, write_next
-
-    spark = raw.sparkSession
+    ``warehouse`` (plus ``rejected_titles``). Returns (table_name,
+    row_count)."""
     accepted, shows, rejected = parse_titles(raw)
     write_next(rejected, warehouse, "rejected_titles")
+    return raw.sparkSession.createDataFrame(write_normalized(accepted, shows, warehouse),
+                                            TABLE_COUNTS)
+
+
+def catalog_file_load(spark: SparkSession, csv_path: str, warehouse: str) -> DataFrame:
+    """Load the raw catalogue CSV into the nine tables below ``warehouse``.
+
+    Records that are too short and rows that fail to parse go to
+    ``rejected_records`` with their reason. The file cannot be split, so its
+    rows are read once and written before they are used. Returns (table_name,
+    row_count) of all ten tables."""
+    rows, short = read_csv_tolerant(spark, csv_path, TEXT_COLUMNS,
+                                    header_first_field=TEXT_COLUMNS[0])
+    accepted, shows, unparsed = parse_titles(materialize(rows))
+    rejected = write_next(short.unionByName(unparsed, allowMissingColumns=True), warehouse,
+                          "rejected_records")
+    counts = write_normalized(accepted, shows, warehouse)
+    return spark.createDataFrame([*counts, ("rejected_records", rejected.count())], TABLE_COUNTS)
+
+
+def write_normalized(accepted: DataFrame, shows: DataFrame,
+                     warehouse: str) -> list[tuple[str, int]]:
+    """Write the nine tables and return their names and row counts. Shows and
+    bridges are replaced; dimensions are read, extended with new names and
+    written as the next version, so ids survive reloads."""
+    spark = accepted.sparkSession
     counts = [("shows", write_next(shows, warehouse, "shows").count())]
-    from galena.operators.sizing import materialize
-
-    classes = materialize(spelling_classes(entity_names(accepted)))
+    names = materialize(entity_names(accepted))
+    classes = materialize(spelling_classes(names))
     fresh_dims = catalog_dimensions(accepted, classes)
     all_dims = None
     for _, (entity, dim_table, bridge_table) in ENTITIES.items():
@@ -233,12 +261,32 @@ def catalog_load(raw: DataFrame, warehouse: str) -> DataFrame:
         one = written.select(F.lit(entity).alias("entity"), F.col("id").alias("entity_id"),
                              F.col("name").alias("entity_name"))
         all_dims = one if all_dims is None else all_dims.unionByName(one)
-    bridges = catalog_bridges(accepted, all_dims, classes)
+    bridges = materialize(link_names(names, classes, all_dims))
     for _, (entity, _, bridge_table) in ENTITIES.items():
         b = bridges.filter(F.col("entity") == entity).select(
             "show_id", F.col("entity_id").alias(f"{entity}_id"))
         counts.append((bridge_table, write_next(b, warehouse, bridge_table).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return counts
+
+
+def reload_dimensions(first: DataFrame, following: DataFrame, warehouse: str) -> DataFrame:
+    """Load ``first`` and then ``following`` into an empty ``warehouse``.
+
+    Returns (entity, entity_id, entity_name, is_new) for every name of either
+    load; ``is_new`` marks names that only the second load brought. They take
+    the ids after the first load's largest."""
+    catalog_load(first, warehouse)
+    spark = first.sparkSession
+    before = {table: read_latest(spark, warehouse, table) for _, table, _ in ENTITIES.values()}
+    catalog_load(following, warehouse)
+    out = None
+    for entity, table, _ in ENTITIES.values():
+        known = F.coalesce(before[table].select(F.max("id")).scalar(), F.lit(0))
+        one = read_latest(spark, warehouse, table).select(
+            F.lit(entity).alias("entity"), F.col("id").alias("entity_id"),
+            F.col("name").alias("entity_name"), (F.col("id") > known).alias("is_new"))
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 # ------------------------------------------------------------------ the jobs
@@ -259,13 +307,13 @@ def catalog_parse_titles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(dimensions, bridges) of the accepted rows. The spelling classes are
-    written once to the checkpoint folder and read by both."""
-    from galena.operators.sizing import materialize
-
-    classes = materialize(spelling_classes(entity_names(accepted)))
+    """(dimensions, bridges) of the accepted rows. The listed names and their
+    spelling classes are written once to the checkpoint folder and read by
+    both."""
+    names = materialize(entity_names(accepted))
+    classes = materialize(spelling_classes(names))
     dims = catalog_dimensions(accepted, classes)
-    return dims, catalog_bridges(accepted, dims, classes, dims_from_classes=True)
+    return dims, link_names(names, classes, dims, dims_from_classes=True)
 
 
 def catalog_dimensions_job(spark, root):
@@ -303,6 +351,16 @@ def catalog_load_job(spark, root):
                         job_folder(spark, "catalog_load", root))
 
 
+def dimension_reload_ids_job(spark, root):
+    """Both catalogue deliveries loaded one after the other into a new
+    warehouse folder, with the ids that the names took."""
+    from galena.session import run_folder
+
+    t = Tables(spark, root)
+    return reload_dimensions(t.catalog_titles, t.catalog_titles_next,
+                             run_folder(spark, "dimension_reload_ids", root))
+
+
 def catalog_rejected_titles_job(spark, root):
     """Catalogue rows the parser rejects, stripped, with their reason."""
     return parse_titles(Tables(spark, root).catalog_titles)[2]

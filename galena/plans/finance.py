@@ -21,15 +21,12 @@ from galena.functions.calendar import iso_date_text, parse_iso_date
 from galena.operators.lookup import lookup_first
 from galena.operators.maintenance import incremental_load, latest_per_key
 from galena.sources.files import read_csv, write_csv
-from galena.sources.versioned import job_table
+from galena.sources.versioned import job_table, next_path, write_next
 from galena.sources.tables import Tables
 
 RESPONSE_SCHEMA = "base string, rates map<string, string>"
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Rates are one row per quoted currency and day: bounded by the calendar and
-# the currency list, not by the transactions. Broadcast only within this bound.
-
 TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "supplier_name",
                        "transaction_date", "amount", "currency"]
 
@@ -202,6 +199,55 @@ def fx_fetch_rates(dates: DataFrame, fetch: Callable[[str], tuple[int, str | Non
         F.col("rate_date").alias("request_date"), "fetched_at", "http_status", "body")
 
 
+def finance_daily_run(transactions: DataFrame, customers: DataFrame, supplier_file: DataFrame,
+                      fetch: Callable[[str], tuple[int, str | None]],
+                      warehouse: str) -> DataFrame:
+    """The daily run: fetch an answer per transaction date, reload the rates
+    and the suppliers, then load the fact table.
+
+    Every table is written below ``warehouse`` as its next version. A failed
+    call (no body, or a status from 400 to 599) is kept in ``failed_calls``;
+    its date's transactions load with the rate missing. Returns, per
+    transaction date (NULL included), the rates loaded, the fact rows, those
+    without a rate or a supplier contact, and their total in USD."""
+    spark = transactions.sparkSession
+    answers = write_next(fx_fetch_rates(fx_required_dates(transactions), fetch), warehouse,
+                         "fx_answers")
+    failed = F.col("body").isNull() | F.coalesce(F.col("http_status").between(400, 599),
+                                                 F.lit(False))
+    write_next(answers.filter(failed), warehouse, "failed_calls")
+    new_rates, rate_rejects = fx_rates_load(answers.filter(~failed))
+    write_next(rate_rejects, warehouse, "rate_rejects")
+    rates = write_next(new_rates, warehouse, "exchange_rates")
+    accepted, supplier_rejects = load_suppliers(supplier_file)
+    write_next(supplier_rejects, warehouse, "supplier_rejects")
+    suppliers = write_next(accepted, warehouse, "suppliers")
+    fact_path = next_path(spark, warehouse, "fact_transactions")
+    load_transaction_fact(
+        enrich_transactions(transactions, customers, suppliers, rates, keep_rate=True),
+        fact_path, next_path(spark, warehouse, "missing_suppliers"))
+    return daily_outcome(transactions, rates, spark.read.parquet(fact_path))
+
+
+def daily_outcome(transactions: DataFrame, rates: DataFrame, fact: DataFrame) -> DataFrame:
+    """What a daily run loaded for each transaction date; dates without any
+    fact row count zero."""
+    rates_per_day = rates.groupBy(F.col("effective_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("rates_loaded"))
+    facts_per_day = fact.groupBy(F.col("transaction_date").alias("_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if("rate_missing").alias("rates_missing"),
+        F.count_if(F.col("supplier_contact_name").isNull()).alias("suppliers_missing"),
+        F.sum("amount_usd").alias("amount_usd"))
+    days = transactions.select("transaction_date").distinct()
+    joined = (days.join(rates_per_day, F.col("transaction_date") == F.col("_day"), "left")
+              .join(facts_per_day, F.col("transaction_date").eqNullSafe(F.col("_date")), "left"))
+    counts = ["rates_loaded", "transactions", "rates_missing", "suppliers_missing"]
+    return joined.select("transaction_date",
+                         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                         "amount_usd")
+
+
 # ------------------------------------------------------------------ the jobs
 
 def _t(spark, root):
@@ -262,7 +308,6 @@ def enrich_transactions_job(spark, root):
     """The fact load: the table written as its next version, missing-supplier
     rows copied to a header-less CSV folder."""
     from galena.session import job_folder
-    from galena.sources.versioned import next_path
 
     folder = job_folder(spark, "transaction_fact_load", root)
     fact_path = next_path(spark, folder, "fact")
@@ -274,7 +319,6 @@ def missing_suppliers_job(spark, root):
     """The missing-supplier file as written (header-less CSV), read back with
     its columns. Only these rows are written; the fact table stays as it is."""
     from galena.session import job_folder
-    from galena.sources.versioned import next_path
 
     csv_path = next_path(spark, job_folder(spark, "missing_suppliers", root), "file")
     write_csv(missing_suppliers(_enriched(Tables(spark, root))), csv_path, header=False)

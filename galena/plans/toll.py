@@ -78,20 +78,30 @@ def stream_publish_job(spark, root):
     return job_table(spark, "stream_publish", root, "outgoing_topic", encoded)
 
 
-def toll_stream_to_table_job(spark, root):
-    """Run the topic-to-table job over the message table as a file stream
-    until it has caught up, then read the table it appended to."""
+def append_messages(spark: SparkSession, root: str, job: str, with_offset: bool = False) -> DataFrame:
+    """Stream the message table below ``root`` into the table of ``job`` until
+    it has caught up, then read that table."""
     from galena.session import job_folder
 
-    base = job_folder(spark, "toll_stream_to_table", root)
+    base = job_folder(spark, job, root)
     table = f"{root.rstrip('/')}/toll_messages.parquet"
     if is_folder(spark, table):
         source = stream.file_source(spark, table, SCHEMAS["toll_messages"])
     else:
         source = stream.file_source(spark, root, SCHEMAS["toll_messages"], glob="toll_messages.parquet")
-    q = stream.start_table_sink(source, f"{base}/table", f"{base}/rejects", f"{base}/state")
-    q.awaitTermination()
-    return stream.read_sink_table(spark, f"{base}/table")
+    stream.start_table_sink(source, f"{base}/table", f"{base}/rejects", f"{base}/state",
+                            with_offset=with_offset).awaitTermination()
+    return stream.read_sink_table(spark, f"{base}/table", with_offset)
+
+
+def toll_stream_to_table_job(spark, root):
+    """The topic-to-table job: every parsed message, redelivered ones too."""
+    return append_messages(spark, root, "toll_stream_to_table")
+
+
+def toll_traffic_report_job(spark, root):
+    """The topic streamed to a table, and the hourly traffic counted from it."""
+    return stream.hourly_traffic(append_messages(spark, root, "toll_traffic_report", with_offset=True))
 
 
 def toll_rejected_messages_job(spark, root):

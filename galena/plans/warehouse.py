@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from galena.functions.arithmetic import int_avg, int_div, percent, round_half_up
 from galena.functions.calendar import as_date_literal, month_boundaries, year_boundaries
 from galena.operators.maintenance import Rule, check_constraints, rule_violations
-from galena.operators.sizing import materialize
 from galena.operators.ranking import dense_rank_desc, rank_at_most, top_k, with_dense_ranks
+from galena.operators.sizing import materialize
 from galena.operators.star import (Measure, attach, rollup_to_attributes,
                                    rollup_to_keys, rollup_to_rows)
 from galena.sources.tables import Tables
@@ -467,30 +467,36 @@ def age_group_spending(f: DataFrame, c: DataFrame, as_of: str = AS_OF) -> DataFr
 
 
 def age_group_products(f: DataFrame, c: DataFrame, p: DataFrame,
-                       as_of: str = AS_OF) -> DataFrame:
+                       as_of: str = AS_OF, as_view: bool = False) -> DataFrame:
     """Quantity per age group and product with category and subcategory
     totals, and three dense ranks within each age group.
 
     Every customer-report row meets all its fact lines (undated too) and the
     product report's attributes; the NULL-key report row meets no line and
-    gives a row with NULL product columns and quantity.
+    gives a row with NULL product columns and quantity. The quantities are
+    written once before they are ranked, except for a view (``as_view``), which
+    must follow its tables.
     """
     report = report_customer_ages(f, c, as_of)
     products = report_product_attributes(f, p)
-    per_pair = f.groupBy("customer_key", "product_key").agg(F.sum("quantity").alias("q"))
-    with_age = report.join(per_pair, "customer_key", "left") \
-        .select("age_group", "product_key", "q")
-    per_age_product = with_age.groupBy("age_group", "product_key").agg(F.sum("q").alias("q"))
+    # Lines take their customer's age group first: few rows per product remain.
+    with_age = f.select("customer_key", "product_key", "quantity").join(report, "customer_key")
+    unmatched = report.filter(F.col("customer_key").isNull()).select(
+        "age_group", F.lit(None).cast("long").alias("product_key"), F.lit(None).cast("long").alias("q"))
+    per_age_product = (with_age.groupBy("age_group", "product_key").agg(F.sum("quantity").alias("q"))
+                       .unionByName(unmatched))
     with_attrs = attach(per_age_product, products, "product_key",
                         ["product_name", "category", "subcategory"])
     grouped = with_attrs.groupBy("age_group", "category", "subcategory", "product_name") \
         .agg(F.sum("q").alias("product_quantity"))
+    if not as_view:
+        grouped = materialize(grouped)
     cat = grouped.groupBy("age_group", "category").agg(
         F.sum("product_quantity").alias("category_quantity"))
     sub = grouped.groupBy("age_group", "subcategory").agg(
         F.sum("product_quantity").alias("subcategory_quantity"))
     out = _join_null_safe(grouped, cat, ["age_group", "category"])
-    out = materialize(_join_null_safe(out, sub, ["age_group", "subcategory"]))
+    out = _join_null_safe(out, sub, ["age_group", "subcategory"])
     out = with_dense_ranks(out, [("product_quantity", "rank_by_product"),
                                  ("category_quantity", "rank_by_category"),
                                  ("subcategory_quantity", "rank_by_subcategory")],
@@ -865,18 +871,44 @@ def check_constraints_job(spark, root):
     return quarantine_violations(spark, root, job_folder(spark, "check_constraints", root))
 
 
-def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
+def write_quarantine(tables: dict[str, DataFrame], quarantine_root: str) -> list[DataFrame]:
     """Write the violating rows of every rule as the next version of
-    ``<quarantine_root>/<table>__<column>__<rule>`` and return the counts."""
+    ``<quarantine_root>/<table>__<column>__<rule>`` and return the written
+    tables, in the order of the rules."""
     from galena.sources.versioned import write_next
 
+    return [write_next(rule_violations(tables, r), quarantine_root,
+                       f"{r.table}__{r.column}__{r.kind}") for r in STAR_RULES]
+
+
+def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
+    """Set the violating rows aside and return their number per rule."""
     tables = star_tables(spark, root)
-    for r in STAR_RULES:
-        write_next(rule_violations(tables, r), quarantine_root,
-                   f"{r.table}__{r.column}__{r.kind}")
+    write_quarantine(tables, quarantine_root)
     return check_constraints(tables, STAR_RULES)
 
 
+def quarantine_rows(tables: dict[str, DataFrame], quarantine_root: str) -> DataFrame:
+    """The violating rows as they were set aside, one for each rule a row
+    breaks: the rule's table, column and kind, then the columns of all three
+    tables, NULL where the row's table has no such column."""
+    columns = dict.fromkeys(c for t in ("dim_customers", "dim_products", "fact_sales")
+                            for c in tables[t].columns)
+    out = None
+    for r, rows in zip(STAR_RULES, write_quarantine(tables, quarantine_root)):
+        one = rows.withColumns({"table_name": F.lit(r.table), "column_name": F.lit(r.column),
+                                "rule": F.lit(r.kind)})
+        out = one if out is None else out.unionByName(one, allowMissingColumns=True)
+    return out.select("table_name", "column_name", "rule", *columns)
+
+
+def quarantine_rows_job(spark, root):
+    """Every row that breaks a star-schema rule, written apart for repair."""
+    from galena.session import job_folder
+
+    return quarantine_rows(star_tables(spark, root), job_folder(spark, "quarantine_rows", root))
+
+
 def customer_countries_job(spark, root):
     """Sorted distinct customer countries."""
     return dimension_members(_t(spark, root).dim_customers)
@@ -932,3 +964,38 @@ def publish_database(spark: SparkSession, name: str, location: str | None = None
     """Create the database that holds the published report tables and views."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
+# ------------------------------------------------------------ published views
+
+# View name -> its report over the fact lines, customers and products.
+REPORT_VIEWS = {
+    "total_customers_by_country": lambda f, c, p: customers_by_country(c),
+    "total_customers_by_gender": lambda f, c, p: customers_by_gender(c),
+    "total_products_by_category": lambda f, c, p: products_by_category(p, known_only=True),
+    "avg_cost_by_category": lambda f, c, p: avg_cost_by_category(p, known_only=True),
+    "total_revenue_by_category": lambda f, c, p: revenue_by_category(f, p, known_only=True),
+    "total_revenue_by_customer": lambda f, c, p: revenue_by_customer(f, c),
+    "total_sold_items_by_country": lambda f, c, p: items_by_country(f, c),
+    "report_key_metrics": key_metrics,
+    "report_customers": lambda f, c, p: customer_report(f, c),
+    "report_products": lambda f, c, p: product_report(f, p),
+    "product_analysis_by_year": lambda f, c, p: product_sales_by_year(f, p),
+    "product_category_analysis_by_year": lambda f, c, p: category_sales_by_year(f, p),
+    "age_group_spending": lambda f, c, p: age_group_spending(f, c),
+    "age_group_report": lambda f, c, p: age_group_products(f, c, p, as_view=True),
+}
+
+
+def publish_reports(f: DataFrame, c: DataFrame, p: DataFrame) -> list[str]:
+    """Publish every dashboard report as a session view and return the names.
+    Each view is a lazy plan over the given tables."""
+    for name, report in REPORT_VIEWS.items():
+        publish_view(report(f, c, p), name)
+    return list(REPORT_VIEWS)
+
+
+def refresh_reports(spark: SparkSession) -> None:
+    """Let the published views see files added to their tables since."""
+    for name in REPORT_VIEWS:
+        spark.catalog.refreshTable(name)

@@ -84,3 +84,11 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/{job}/{tag}"
+
+
+def run_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder below ``job_folder`` for a run that must start from
+    nothing."""
+    import uuid
+
+    return f"{job_folder(spark, job, source)}/{uuid.uuid4().hex}"

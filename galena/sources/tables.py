@@ -46,6 +46,12 @@ SCHEMAS: dict[str, str] = {
         "release_year string, rating string, duration string, "
         "listed_in string, description string"
     ),
+    "catalog_titles_next": (
+        "show_id string, type string, title string, director string, "
+        "cast_member string, country string, date_added string, "
+        "release_year string, rating string, duration string, "
+        "listed_in string, description string"
+    ),
     "retail_lines": (
         "source_file string, order_id string, product string, "
         "quantity_ordered string, price_each string, order_date string, "

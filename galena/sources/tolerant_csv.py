@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def field_count(record: Column) -> Column:
     """Fields of a raw record: separators outside quotes, plus one."""
-    bare = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    bare = F.regexp_replace(record, '"[^"]*"', "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 

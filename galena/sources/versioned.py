@@ -38,12 +38,16 @@ def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(out)
 
 
+def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where the newest complete version lies, or None when there is none."""
+    v = versions(spark, root, name)
+    return f"{root.rstrip('/')}/{name}/v{v[-1]}" if v else None
+
+
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest complete version, or None when the table has none."""
-    v = versions(spark, root, name)
-    if not v:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/v{v[-1]}")
+    path = latest_path(spark, root, name)
+    return spark.read.parquet(path) if path else None
 
 
 def _all_versions(spark: SparkSession, root: str, name: str) -> list[int]:

@@ -127,13 +127,17 @@ class StreamingJob:
 
 
 def start_table_sink(messages: DataFrame, table_path: str, reject_path: str,
-                     checkpoint: str, available_now: bool = True) -> StreamingJob:
+                     checkpoint: str, available_now: bool = True,
+                     with_offset: bool = False) -> StreamingJob:
     """Start the append job: parsed rows to ``table_path`` and rejects to
     ``reject_path``, each through Spark's file sink, whose commit log makes
     every micro-batch appear exactly once even when a batch is replayed
-    after a failure; readers of the folders see committed batches only."""
+    after a failure; readers of the folders see committed batches only.
+    ``with_offset`` keeps the message offset, by which redelivered messages
+    can be told apart."""
     good, bad = parse_toll(messages)
-    outputs = [(good.drop("msg_offset"), table_path, "table"), (bad, reject_path, "rejects")]
+    outputs = [(good if with_offset else good.drop("msg_offset"), table_path, "table"),
+               (bad, reject_path, "rejects")]
     queries = []
     for df, path, name in outputs:
         writer = (df.writeStream.format("parquet").option("path", path)
@@ -143,7 +147,22 @@ def start_table_sink(messages: DataFrame, table_path: str, reject_path: str,
     return StreamingJob(queries)
 
 
-def read_sink_table(spark: SparkSession, table_path: str) -> DataFrame:
+def read_sink_table(spark: SparkSession, table_path: str, with_offset: bool = False) -> DataFrame:
     """The appended table, committed batches only."""
-    return (spark.read.schema("ts timestamp_ntz, vehicle_id int, vehicle_type string, plaza_id int")
+    schema = "ts timestamp_ntz, vehicle_id int, vehicle_type string, plaza_id int"
+    return (spark.read.schema(f"msg_offset bigint, {schema}" if with_offset else schema)
             .parquet(table_path))
+
+
+def hourly_traffic(parsed: DataFrame) -> DataFrame:
+    """Messages per hour of their own time stamp, plaza and upper-cased vehicle
+    type. Redelivered messages share an offset and count once. Counting from
+    the appended table rather than in the stream needs no watermark, so no
+    late message is dropped and no state grows with the topic."""
+    once = parsed.groupBy("msg_offset").agg(
+        F.min(F.struct("ts", "plaza_id", "vehicle_type")).alias("_m"))
+    ts = F.col("_m.ts")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return once.groupBy(hour.alias("hour_start"), F.col("_m.plaza_id").alias("plaza_id"),
+                        F.upper("_m.vehicle_type").alias("vehicle_type")).agg(
+        F.count(F.lit(1)).alias("vehicles"))
