@@ -92,3 +92,32 @@ def test_catalog_load_twice_keeps_ids(spark, parsed, tmp_path):
     assert first == second and ids1 == ids2
     assert first["shows"] == 4 and first["show_cast_members"] == 6
     assert spark.read.parquet(str(tmp_path / "rejected_titles" / "v1")).count() == 1
+
+
+# Made up for the test: quoted commas, quotes and a line break, an empty last
+# field, a record that is too short, one that is too long, and a bad year.
+RAW_FILE = """show_id,type,title,director,cast_member,country,date_added,release_year,rating,duration,listed_in,description
+
+m1,Movie,"Up, ""Down""\nand Out",Léa Ry,"Léa Ry,Tom Hu",Chile,2020-01-05,1999,PG,90 min,Dramas,
+m2,Special,Short,Ann Bo,Tom Hu,Chile,2020-01-05,1999,PG,90 min,Dramas
+m3,TV Show,Long,Ann Bo,LEA RY,Japan,2020-01-05,2001,PG,2 Seasons,Kids,Text,x
+m4,Movie,Undated,Kim Lo,,Spain,2020-01-05,unknown,PG,80 min,Kids,Text
+"""
+
+
+def test_file_load_keeps_good_records_and_ids(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(RAW_FILE, encoding="latin-1")
+    warehouse = str(tmp_path / "warehouse")
+    runs = [dict(map(tuple, catalog.catalog_file_load(spark, str(tmp_path / "raw.csv"), warehouse).collect()))
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert runs[0] == {"shows": 2, "directors": 2, "cast_members": 2, "countries": 2, "genres": 2,
+                       "show_directors": 2, "show_cast_members": 3, "show_countries": 2,
+                       "show_genres": 2, "rejected_records": 2}
+    shows = {r["show_id"]: r["title"] for r in spark.read.parquet(f"{warehouse}/shows/v2").collect()}
+    assert shows == {"m1": 'Up, "Down"\nand Out', "m3": "Long"}
+    first, second = (sorted(map(tuple, spark.read.parquet(f"{warehouse}/cast_members/v{v}").collect()))
+                     for v in (1, 2))
+    assert first == second
+    reasons = {r["reason"] for r in spark.read.parquet(f"{warehouse}/rejected_records/v1").collect()}
+    assert reasons == {"fewer than 12 fields", "release_year is not an integer"}

@@ -132,3 +132,20 @@ def test_convert_undated_uses_latest_rate_per_currency(spark, frames):
            for x in finance.fx_convert_undated(t, as_given).collect()}
     assert got[1] == (0.8, False) and got[2] == (0.8, False)
     assert got[3] == (0.25, False) and got[4] == (1.0, True)
+
+
+def test_daily_run_goes_on_after_a_failed_call(spark, tmp_path):
+    def fetch(day):
+        return (200, RESPONSES[0][3]) if day == "2022-01-01" else (500, '{"base":"USD","rates":{"EUR":1}}')
+
+    tables = (spark.createDataFrame(rows, SCHEMAS[name]) for rows, name in [
+        (TRANSACTIONS, "fin_transactions"), (CUSTOMERS, "fin_customers"), (SUPPLIERS, "fin_suppliers")])
+    tables = list(tables)
+    for _ in range(2):
+        out = finance.finance_daily_run(*tables, fetch, str(tmp_path / "warehouse"))
+        assert {r[0]: tuple(r)[1:] for r in out.collect()} == {
+            dt.date(2022, 1, 1): (2, 3, 1, 1, 40.0),
+            dt.date(2022, 1, 2): (0, 1, 1, 1, 8.0),
+            None: (0, 1, 1, 1, None)}
+    failed = spark.read.parquet(str(tmp_path / "warehouse" / "failed_calls" / "v2")).collect()
+    assert [(r["request_date"], r["http_status"]) for r in failed] == [("2022-01-02", 500)]

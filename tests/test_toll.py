@@ -115,3 +115,9 @@ def test_table_job_reads_every_part_file_once(spark, tmp_path):
     frame(spark).repartition(4).write.parquet(str(table))
     for _ in range(2):
         assert toll.toll_stream_to_table_job(spark, str(tmp_path / "gold")).count() == 3
+
+
+def test_redelivered_messages_count_once_in_hourly_traffic(spark):
+    traffic = stream.hourly_traffic(stream.stream_parse_toll(frame(spark)))
+    assert sorted(map(tuple, traffic.collect())) == [
+        (dt.datetime(2024, 3, 1, 0), 4002, "CAR", 1), (dt.datetime(2024, 3, 10, 23), 4010, "TRUCK", 1)]
