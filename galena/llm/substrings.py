@@ -11,8 +11,14 @@ reference blocks; each block holds its phrases, runs of neighbouring windows,
 in document order, and parses every phrase greedily against the text indexed
 before it: a match is followed as far as the reference agrees, and at a factor's
 end the next window is looked up anew, so no repeat across a boundary is
-missed. Equal windows that one task reads together are settled there, so even a
-passage found everywhere reaches its block only once per task.
+missed.
+
+Equal windows that one task reads together are settled there, so the inside of a
+passage found everywhere reaches its block only once per task. Windows that
+straddle its edge, or hold a shorter run that many documents share, differ in
+every document and still have an anchor in common. Windows are therefore counted
+by anchor first, and a frequent anchor is split by further bits of the window's
+hash: equal windows still meet, and no block grows with the number of documents.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 PRINT_BYTES = 6  # of a window's hash, told apart only within an anchor
 CHUNK_WORDS = 1 << 20  # words that a task hashes together
 CACHED_WORDS = 500_000
+BLOCK_WINDOWS = 1 << 16  # of one anchor, about; more are split into several blocks
+BUCKETS = 1 << 16  # that anchors are counted in
 WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -75,9 +83,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
 
 
-def phrases(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _bucket(anchors: np.ndarray) -> np.ndarray:
+    return (anchors & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def phrases(words: np.ndarray, ends: np.ndarray, split_bits: np.ndarray) -> tuple[np.ndarray, ...]:
     """Phrases of several documents, given the hashes of all their words in
-    document order and where each document ends.
+    document order, where each document ends, and for each bucket of anchors by
+    how many bits of the window's hash they are split.
 
     Returns the position of each phrase's first window, its number of windows,
     its anchor, whether its windows repeat earlier ones of these documents,
@@ -85,6 +98,8 @@ def phrases(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     windows = run_hashes(words, MIN_WORDS)
     anchors = sliding_minimum(run_hashes(words, ANCHOR_WORDS), MIN_WORDS - ANCHOR_WORDS + 1)
+    parts = windows >> np.uint64(8 * PRINT_BYTES) & ((np.uint64(1) << split_bits[_bucket(anchors)]) - np.uint64(1))
+    anchors = anchors + parts * BASE
     inside = np.ones(len(windows) + MIN_WORDS, bool)
     for back in range(1, MIN_WORDS):  # windows that would reach into the next document
         inside[np.maximum(ends - back, 0)] = False
@@ -102,9 +117,9 @@ def phrases(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, count, anchors[first], repeated[first], windows
 
 
-def _cut(batches):
-    """Phrases of every batch of ``doc_id, text_hash, text``. Those settled
-    here come without prints, dealt out by position."""
+def _chunks(batches):
+    """Documents to be hashed together, from batches of ``doc_id, text_hash,
+    text``: their batch, the hashes of their words, their rows and ends."""
     hashes = WordHashes()
     for batch in batches:
         ids, marks = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -118,12 +133,34 @@ def _cut(batches):
             ends.append(len(words))
             if len(words) >= CHUNK_WORDS or at == len(order) - 1:
                 if len(words) >= MIN_WORDS:
-                    yield _phrase_rows(batch, np.frombuffer(words, np.uint64), np.array(rows), np.array(ends))
+                    yield batch, np.frombuffer(words, np.uint64), np.array(rows), np.array(ends)
                 words, rows, ends = array("Q"), [], []
 
 
-def _phrase_rows(batch: pa.RecordBatch, words: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    first, count, anchor, repeated, windows = phrases(words, ends)
+def _count(batches):
+    """How many windows each bucket of anchors gets, without settled ones."""
+    totals, whole = np.zeros(BUCKETS), np.zeros(BUCKETS, np.uint64)
+    for _, words, _, ends in _chunks(batches):
+        _, count, anchor, repeated, _ = phrases(words, ends, whole)
+        totals += np.bincount(_bucket(anchor[~repeated]), count[~repeated], BUCKETS)
+    used = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(totals[used].astype(np.int64))],
+                                     ["bucket", "windows"])
+
+
+def _split_bits(rows: DataFrame) -> np.ndarray:
+    """By how many bits the anchors of each bucket are split. What a bucket
+    holds beyond the usual is taken for one anchor's."""
+    totals = np.zeros(BUCKETS)
+    for bucket, windows in rows.mapInArrow(_count, "bucket int, windows long").groupBy("bucket").agg(F.sum("windows")).collect():
+        totals[bucket] = windows
+    blocks = np.maximum((totals - np.median(totals)) / BLOCK_WINDOWS, 1)
+    return np.minimum(np.ceil(np.log2(blocks)), 64 - 8 * PRINT_BYTES).astype(np.uint64)
+
+
+def _phrase_rows(batch: pa.RecordBatch, words: np.ndarray, rows: np.ndarray, ends: np.ndarray,
+                 split_bits: np.ndarray) -> pa.RecordBatch:
+    first, count, anchor, repeated, windows = phrases(words, ends, split_bits)
     document = np.searchsorted(ends, first, side="right")
     start = first - np.append(0, ends)[document]
     kept = np.where(repeated, 0, count)
@@ -207,13 +244,27 @@ def _parse(batches):
                                           pa.array(np.concatenate(spans))], ["doc_id", "text_hash", "span"])
 
 
+def anchored_phrases(docs: DataFrame) -> DataFrame:
+    """The phrases of all documents by ``anchor``. Those settled in their task
+    come without prints. Reads the documents once to count windows by anchor."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), "text")
+    split_bits = _split_bits(rows)
+
+    def cut(batches):
+        for chunk in _chunks(batches):
+            yield _phrase_rows(*chunk, split_bits)
+
+    return rows.mapInArrow(cut, f"anchor long, doc_id {kind}, text_hash long, start int, windows int, prints binary")
+
+
 def repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` of documents with repeats: the
     ranges of repeated words, each a long of start << 32 | end."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    cut = rows.mapInArrow(_cut, f"anchor long, doc_id {kind}, text_hash long, start int, windows int, prints binary")
-    blocks = cut.repartition("anchor").sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "text_hash", "start")
+    # Settled phrases need no others, and a passage found everywhere has many.
+    block = F.when(F.length("prints") > 0, F.col("anchor")).otherwise(F.xxhash64("doc_id", "text_hash", "start"))
+    blocks = anchored_phrases(docs).repartition(block).sortWithinPartitions("anchor", F.asc_nulls_last("doc_id"), "text_hash", "start")
     found = blocks.mapInArrow(_parse, f"doc_id {kind}, text_hash long, span long")
     return found.groupBy("doc_id", "text_hash").agg(F.collect_list("span").alias("spans"))
 

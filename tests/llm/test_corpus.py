@@ -149,6 +149,20 @@ def test_repeated_passages_are_cut_exactly(spark, odd, empty):
     assert substrings.cleaned_documents(empty).count() == 0
 
 
+def test_a_run_shared_by_all_documents_is_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_WINDOWS", 100)
+    draw = random.Random(13)
+    run = " ".join(f"shared{i}" for i in range(18))
+    rows = [(i, " ".join([*(f"{draw.getrandbits(40):x}" for _ in range(20)), run,
+                          *(f"{draw.getrandbits(40):x}" for _ in range(20))])) for i in range(600)]
+    rows += [(600 + i, f"{i} {text} {i}") for i, text in rows[::7]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    blocks = substrings.anchored_phrases(docs).where("length(prints) > 0").groupBy("anchor").agg(F.sum("windows").alias("n"))
+    assert blocks.agg(F.max("n")).first()[0] < 200
+    cleaned = {r.doc_id: WORD.findall(r.text) for r in substrings.cleaned_documents(docs).collect()}
+    assert cleaned == _without_repeats(rows, substrings.MIN_WORDS)
+
+
 def test_chunks_survive_edits(odd):
     draw = random.Random(5)
     text = " ".join(f"{draw.getrandbits(24):x}" for _ in range(800))
