@@ -4,7 +4,8 @@ Keys are sampled in proportion to the bytes behind them; quantiles of the
 sample bound many more ranges than there are shards, of about equal size. A
 range that is still overfull, as many copies of one text make it, is subdivided
 by document. The measured ranges are then dealt to the shards, the largest
-first, each to the shard with the fewest bytes.
+first, each to the shard with the fewest bytes. What was subdivided by document
+still goes to one shard if that has room for all of it.
 """
 
 from __future__ import annotations
@@ -25,14 +26,26 @@ SAMPLES_PER_RANGE = 32
 PARTS_PER_SHARD = 8
 
 
-def _deal(sizes: list[int], shards: int) -> list[int]:
+def _deal(sizes: list[int], groups: list, shards: int) -> list[int]:
     """A shard for every size, so that the sums are as equal as a greedy
-    choice makes them."""
-    loads, shard_of = [(0, s) for s in range(shards)], [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        load, shard = heapq.heappop(loads)
-        shard_of[i] = shard
-        heapq.heappush(loads, (load + sizes[i], shard))
+    choice makes them. Sizes of one group stay together unless they would fill
+    the shard beyond the mean."""
+    members: dict = {}
+    for i, group in enumerate(groups):
+        members.setdefault(group, []).append(i)
+    queue = [(-sum(sizes[i] for i in group), group) for group in members.values()]
+    heapq.heapify(queue)
+    loads, shard_of, mean = [(0, s) for s in range(shards)], [0] * len(sizes), sum(sizes) / shards
+    while queue:
+        size, group = heapq.heappop(queue)
+        load, shard = loads[0]
+        if len(group) > 1 and load - size > mean:
+            for i in group:
+                heapq.heappush(queue, (-sizes[i], [i]))
+            continue
+        heapq.heapreplace(loads, (load - size, shard))
+        for i in group:
+            shard_of[i] = shard
     return shard_of
 
 
@@ -42,7 +55,7 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     plus one) and ``text_crc32``.
 
     The key is a hash of the text, so equal texts lie in one range and with it
-    in one shard, unless their range is overfull. NULL texts count as empty.
+    in one shard, unless none has room for them. NULL texts count as empty.
     One row per input row; repeated rows get slots of their own. Only sampled
     keys and one row per range reach the driver.
     """
@@ -63,13 +76,15 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     ranged = materialize(rows.withColumn("range", range_of("key")))
     # Overfull ranges are subdivided by text; only what is then still too large
-    # for even shards, the copies of one text, is subdivided by document.
+    # for even shards, the copies of one text, is subdivided by document, which
+    # also lets several tasks number them.
     by_text = _subdivide(ranged, ["range"], "key", "part", 2 * total / ranges)
     split = _subdivide(by_text, ["range", "part"], "part_key", "subpart", total / shards / PARTS_PER_SHARD)
     place = ["range", "part", "subpart"]
     pieces = split.groupBy(*place).agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy(*place).collect()
     filled, placed = [0] * shards, []
-    for piece, number in zip(pieces, _deal([p["size"] for p in pieces], shards)):
+    dealt = _deal([p["size"] for p in pieces], [(p["range"], p["part"]) for p in pieces], shards)
+    for piece, number in zip(pieces, dealt):
         placed.append((*(piece[c] for c in place), number, filled[number]))
         filled[number] += piece["n"]
     places = docs.sparkSession.createDataFrame(placed, "range int, part long, subpart long, shard int, first long")

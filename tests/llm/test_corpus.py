@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import pytest
 import tokenizers
@@ -121,6 +122,18 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, odd, empty):
     assert sharding.shard(empty).count() == 0
 
 
+def test_copies_stay_together_where_a_shard_has_room(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "case when id % 10 = 0 then 'copy of one text' "
+                                        "when id % 10 < 7 then 'too many copies' else concat('text ', id) end as text")
+    rows = sharding.shard(docs, 4)
+    spread = {r.text_crc32: r.n for r in rows.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert spread[zlib.crc32(b"copy of one text")] == 1 < spread[zlib.crc32(b"too many copies")]
+    sizes = [r.n for r in rows.groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.02 * min(sizes)
+    dealt = sharding._deal([20] * 20, [i // 4 for i in range(20)], 4)  # five groups, of which four stay whole
+    assert sorted(len(set(dealt[i:i + 4])) for i in range(0, 20, 4)) == [1, 1, 1, 1, 4]
+
+
 def _without_repeats(rows, size):
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
