@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galena.llm import packing, quality, simhash, substrings, toxicity
+from galena.llm import packing, quality, simhash, substrings, tokens, toxicity
 from galena.operators.sizing import materialize
 
 
@@ -35,8 +35,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequences of all documents, dealt into training batches."""
-    return packing.pack(docs)
+    """The sequences of all documents, by their exact number of tokens, dealt
+    into training batches. Tokens are counted once, as packing reads them twice."""
+    counted = tokens.count_documents(docs, tokens.vocabulary_path(tokens.BYTE_LEVEL_FILE))
+    lengths = materialize(counted.select("doc_id", "n_tokens"))
+    return packing.pack(lengths, length=lengths["n_tokens"])
 
 
 STAGES = [
