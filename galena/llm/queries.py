@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galena.llm import packing, quality, sharding, simhash, substrings, tokens, toxicity, url_reputation
+from galena.llm import (centroids, divergence, packing, quality, sharding, simhash, substrings, tokens, toxicity,
+                        url_reputation, warc)
+from galena.session import run_folder
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +85,27 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.is_held_out().alias("held_out"),
                          toxicity.scorer(docs, labels)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for every whole embedding, after three
+    updates, with the spread of its cluster and of all clusters."""
+    return centroids.cluster(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far every source is from the others of its language in the words it
+    uses, and the words that set it apart most."""
+    return divergence.audit(documents(spark, root))
+
+
+def web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its archive record gives it, after all pages have been
+    written to archives and read back."""
+    written = warc.write(spark.read.parquet(f"{root}/pages.parquet"), run_folder(spark, "web_archives", root))
+    page = "cast(nullif(substring_index({}, ':', -1), '') as bigint)"
+    return warc.read(written, with_payload=False).select(
+        F.expr(page.format("record_id")).alias("page_id"), "payload_bytes",
+        F.when(F.col("intact"), F.col("payload_digest")).otherwise(
+            F.raise_error(F.concat(F.lit("digests differ in "), "archive"))).alias("payload_digest"),
+        "record_type", F.expr(page.format("refers_to")).alias("refers_to"))
