@@ -6,11 +6,10 @@ in billionths. Two sources are compared by the sum over all terms of
 (p - q)^2 / (p + q), and a source's own terms are those it uses more often than
 its language does.
 
-Terms are counted in one pass over the texts. A task counts into a block in
-memory; a full block is spilled as a run sorted by term. The runs are hashed
-over shards by term, where Spark's sort merges them, and one reader adds up
-neighbouring counts and keeps whole posting lists: a term with its count in each
-source. Sources are then compared without visiting terms that neither has: the
+Terms are counted in one pass over the texts. A task indexes a block of texts in
+memory as posting lists, a term with its count in each source, and spills it as a
+run sorted by term. The runs are hashed over shards by term, where Spark's sort
+merges them, and a reader joins neighbouring lists of the same term. Sources are then compared without visiting terms that neither has: the
 sum is first taken as if all counts were zero, and posting lists stream by to
 correct it. All arithmetic is in integers.
 
@@ -20,63 +19,104 @@ may hold one number for each source.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galena.operators.sizing import materialize
 
-BLOCK_TERMS = 200_000     # counters that a task holds before it spills a run
+BLOCK_BYTES = 1 << 25     # text that a task indexes in memory before it spills a run
 HELD_PAIRS = 1 << 20      # corrections that a task holds before it passes them on
 EVERY_SOURCE = ""         # listed under this term, as terms are never empty
 
+INDEX_COLUMNS = {"lang": "string", "term": "string", "documents": "long", "sources": "array<string>", "counts": "array<long>"}
+INDEX = ", ".join(map(" ".join, INDEX_COLUMNS.items()))
+
 # Lower-cases A-Z; other bytes below 0x80 that aren't letters become blanks.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    return text.translate(FOLDED).split()
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different keys in order, and the sum of each of ``values`` over them."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[starts], *(np.add.reduceat(v[order], starts) for v in values)
+
+
+def posting_rows(lang, term, documents: np.ndarray, row: np.ndarray, sources, counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of the index; ``row`` says where each source and its count belongs."""
+    ends = pa.array(np.searchsorted(row, np.arange(len(documents) + 1)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [lang, term, pa.array(documents, pa.int64()), pa.ListArray.from_arrays(ends, sources),
+         pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], list(INDEX_COLUMNS))
+
+
+def sorted_run(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The posting lists of a block of texts, sorted by language and term."""
+    texts = pa.Table.from_batches(block).combine_chunks()
+    (lang, langs), (source, sources) = (
+        (c.indices.to_numpy().astype(np.int64), c.dictionary) for c in (
+            texts[name].chunk(0).dictionary_encode() for name in ("lang", "source")))
+    text = texts["text"].chunk(0)
+    _, offsets, data = text.buffers()
+    folded = pa.StringArray.from_buffers(len(text), offsets, pa.py_buffer((data or pa.py_buffer(b"")).to_pybytes().translate(FOLDED)),
+                                         offset=text.offset)
+    words = pc.ascii_split_whitespace(folded)
+    every = pa.array([EVERY_SOURCE] * len(text), pa.string())
+    term = pa.concat_arrays([words.flatten(), every]).dictionary_encode()
+    by_text = pc.sort_indices(term.dictionary).to_numpy()
+    place, terms = np.empty(len(by_text), np.int64), len(by_text)
+    place[by_text] = np.arange(terms)
+    holder = np.concatenate([np.repeat(np.arange(len(text)), pc.list_value_length(words).to_numpy()), np.arange(len(text))])
+    pairs, seen = summed(holder * terms + place[term.indices.to_numpy()], np.ones(len(holder), np.int64))
+    holder, at = np.divmod(pairs, terms)
+    entry, seen, documents = summed((lang[holder] * terms + at) * len(sources) + source[holder], seen, np.ones(len(at), np.int64))
+    listed, source = np.divmod(entry, len(sources))
+    keys, documents = summed(listed, documents)
+    return posting_rows(langs.take(pa.array(keys // terms)), term.dictionary.take(pa.array(by_text[keys % terms])), documents,
+                        np.searchsorted(keys, listed), sources.take(pa.array(source)), seen)
+
+
+def merged(run: pa.RecordBatch) -> pa.RecordBatch:
+    """Neighbouring rows of one language and term as one row."""
+    rest, before = run.slice(1), run.slice(0, run.num_rows - 1)
+    new = pc.or_(pc.not_equal(rest["lang"], before["lang"]), pc.not_equal(rest["term"], before["term"]))
+    first = np.concatenate([[True], new.to_numpy(zero_copy_only=False)])
+    row, source = np.cumsum(first) - 1, run["sources"].flatten().dictionary_encode()
+    listed = np.repeat(row, pc.list_value_length(run["sources"]).to_numpy())
+    entry, counts = summed(listed * len(source.dictionary) + source.indices.to_numpy(), run["counts"].flatten().to_numpy())
+    starts = np.flatnonzero(first)
+    listed, number = np.divmod(entry, len(source.dictionary))
+    return posting_rows(run["lang"].take(pa.array(starts)), run["term"].take(pa.array(starts)),
+                        np.add.reduceat(run["documents"].to_numpy(), starts), listed, source.dictionary.take(pa.array(number)), counts)
 
 
 def sorted_runs(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents of each term by language and source, in runs
-    sorted by language and term. Every source is also listed without a term."""
-    columns = ["lang", "term", "source", "occurrences", "documents"]
-
-    def spill(blocks: dict) -> Iterator[pa.RecordBatch]:
-        rows = sorted((lang.encode(), term, source, seen[term], n)
-                      for (lang, source), (seen, holding) in blocks.items() for term, n in holding.items())
-        for start in range(0, len(rows), 10_000):
-            lang, term, source, seen, n = zip(*rows[start:start + 10_000])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(lang, pa.string()), pa.array(term, pa.string()), pa.array(source, pa.string()),
-                pa.array(seen, pa.int64()), pa.array(n, pa.int64())], columns)
+    """Posting lists of blocks of texts, each a run sorted by language and term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, held = defaultdict(lambda: (Counter(), Counter())), 0
+        block, held = [], 0
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
-                seen, holding = blocks[lang, source]
-                before, terms = len(holding), terms_of(text.as_py())
-                seen.update(terms)
-                holding.update({EVERY_SOURCE.encode(), *terms})
-                held += len(holding) - before
-                if held >= BLOCK_TERMS:
-                    yield from spill(blocks)
-                    blocks.clear()
-                    held = 0
-        yield from spill(blocks)
+            for start in range(0, batch.num_rows, 500):
+                block.append(batch.slice(start, 500))
+                held += block[-1].nbytes
+                if held >= BLOCK_BYTES:
+                    yield sorted_run(block)
+                    block, held = [], 0
+        if block:
+            yield sorted_run(block)
 
     texts = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    return texts.mapInArrow(count, "lang string, term string, source string, occurrences long, documents long")
+    return texts.mapInArrow(count, INDEX)
 
 
 def posting_lists(docs: DataFrame, least_documents: int) -> DataFrame:
@@ -85,24 +125,20 @@ def posting_lists(docs: DataFrame, least_documents: int) -> DataFrame:
     term, listing all its sources."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        kept = []
-        for (lang, term), group in groupby(rows, itemgetter(0, 1)):
-            counts, documents = Counter(), 0
-            for _, _, source, seen, holding in group:
-                counts[source] += seen
-                documents += holding
-            if documents >= least_documents or term == EVERY_SOURCE:
-                kept.append({"lang": lang, "term": term, "sources": list(counts), "counts": list(counts.values())})
-            if len(kept) == 2000:
-                yield pa.RecordBatch.from_pylist(kept, schema)
-                kept = []
-        yield pa.RecordBatch.from_pylist(kept, schema)
-
-    schema = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())),
-                        ("counts", pa.list_(pa.int64()))])
+        last = None      # the term that may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                rows = merged(batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0])
+                last = rows.slice(rows.num_rows - 1)
+                yield often(rows.slice(0, rows.num_rows - 1))
+        if last is not None:
+            yield often(last)
+
+    def often(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(pc.or_(pc.greater_equal(rows["documents"], least_documents), pc.equal(rows["term"], EVERY_SOURCE)))
+
     shards = sorted_runs(docs).repartition("lang", "term").sortWithinPartitions("lang", "term")
-    return materialize(shards.mapInArrow(merge, "lang string, term string, sources array<string>, counts array<long>"))
+    return materialize(shards.mapInArrow(merge, INDEX))
 
 
 def share(count, total):
@@ -131,8 +167,9 @@ class Language(NamedTuple):
 
 
 def languages(index: DataFrame) -> dict[str, Language]:
-    each = index.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
-    words = each.groupBy("lang", "x.sources").agg(F.sum("x.counts").alias("n")).orderBy("lang", "sources").collect()
+    each = index.select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("x")) \
+        .withColumn("n", F.when(F.col("term") != EVERY_SOURCE, F.col("x.counts")).otherwise(0))
+    words = each.groupBy("lang", "x.sources").agg(F.sum("n").alias("n")).orderBy("lang", "sources").collect()
     terms = {r.lang: r.terms for r in index.groupBy("lang").agg(F.count_if(F.col("term") != EVERY_SOURCE).alias("terms")).collect()}
     found = {}
     for lang, rows in groupby(words, itemgetter("lang")):
@@ -145,9 +182,7 @@ def languages(index: DataFrame) -> dict[str, Language]:
 
 def _pair_rows(lang: str, sources: int, codes: list, values: list) -> pa.RecordBatch:
     """Sums of the values with equal codes, a code being two source numbers."""
-    codes, order = np.unique(np.concatenate(codes), return_inverse=True)
-    sums = np.zeros(len(codes), np.int64)
-    np.add.at(sums, order, np.concatenate(values))
+    codes, sums = summed(np.concatenate(codes), np.concatenate(values))
     return pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes // sources, pa.int32()),
                                        pa.array(codes % sources, pa.int32()), pa.array(sums)], ["lang", "a", "b", "value"])
 
@@ -219,7 +254,7 @@ def own_terms(index: DataFrame, sizes) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for lang, term, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for lang, term, sources, counts in zip(*(batch[c].to_pylist() for c in ("lang", "term", "sources", "counts"))):
                 known = sizes.value[lang]
                 q = share(sum(counts), known.total)
                 for source, count in zip(sources, counts):

@@ -36,9 +36,9 @@ def plain(rows, least, top):
     return found
 
 
-@pytest.mark.parametrize("block, held", [(200_000, 1 << 20), (7, 3)])
+@pytest.mark.parametrize("block, held", [(1 << 25, 1 << 20), (300, 3)])
 def test_gaps_and_terms_equal_the_plain_sums(spark, monkeypatch, block, held):
-    monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
+    monkeypatch.setattr(divergence, "BLOCK_BYTES", block)
     monkeypatch.setattr(divergence, "HELD_PAIRS", held)
     draw = random.Random(11)
     words = ["The", "THE", "straße", "ÉCOLE", "école", "it's", "中文", "a-b_c", "x1y2", *(chr(97 + i) * 2 for i in range(20))]
