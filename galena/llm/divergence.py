@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from galena.operators.sizing import materialize
 
-BLOCK_BYTES = 1 << 25     # text that a task indexes in memory before it spills a run
+BLOCK_BYTES = 1 << 24     # text that a task indexes in memory before it spills a run
 HELD_PAIRS = 1 << 20      # corrections that a task holds before it passes them on
 EVERY_SOURCE = ""         # listed under this term, as terms are never empty
 
