@@ -19,7 +19,6 @@ import re
 import sys
 import unicodedata
 from array import array
-from bisect import bisect_right
 from functools import cache, cached_property
 from itertools import accumulate
 from struct import pack
@@ -221,15 +220,6 @@ class Vocabulary:
             at -= lengths[token]
         return pack(f"<{len(ids)}I", *reversed(ids))
 
-    def prefix_counts(self, piece: str) -> list[int | None]:
-        """Number of tokens of every non-empty prefix of a piece's spelling,
-        None where no encoding ends."""
-        counts: list[int | None] = []
-        for end, token in enumerate(self.last_tokens(piece)[:-1]):
-            start = None if token is None else end - self.lengths[token]
-            counts.append(None if start is None else 1 if start < 0 else counts[start] + 1)
-        return counts
-
     def split(self, text: str) -> list[str]:
         """The pieces of a text, special strings included."""
         if self._special_pattern is None or "<" not in text and all("<" in s for s in self.special):
@@ -287,23 +277,11 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, numbers)).decode("utf-8", "replace")
 
     def running_counts(self, text: str) -> tuple[list[str], list[int]]:
-        """The pieces of a text and its token count after each of them."""
+        """The pieces of a text and its token count after each of them: what the
+        text encodes to if it is cut there."""
         pieces = self.split(text)
         return pieces, [n // 4 for n in accumulate(map(len, self.encode_pieces(pieces)))]
 
-    def fitting_bytes(self, pieces: list[str], counts: list[int], limit: int) -> int:
-        """Length in bytes of the longest start of the pieces, cut between
-        characters, that encodes to at most ``limit`` tokens. ``counts`` are
-        the running counts of the pieces."""
-        whole = bisect_right(counts, limit)
-        fitting = sum(len(p.encode("utf-8", "replace")) for p in pieces[:whole])
-        if whole < len(pieces) and pieces[whole] not in self.special:
-            rest = limit - (counts[whole - 1] if whole else 0)
-            spelled = pieces[whole].encode("utf-8", "replace")
-            fitting += max((end + 1 for end, n in enumerate(self.prefix_counts(pieces[whole])[:len(spelled) - 1])
-                            if n is not None and n <= rest and spelled[end + 1] & 0xC0 != 0x80), default=0)
-        return fitting
-
 
 @cache
 def vocabulary(source: str) -> Vocabulary:

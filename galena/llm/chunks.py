@@ -72,9 +72,10 @@ def fingerprint_texts(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     """The rows with fingerprints of some columns in place of their texts.
 
     ``texts`` maps each new column to the text column it replaces. NULL texts
-    count as empty. All other columns stay as they are.
+    count as empty. All other columns stay as they are; those named like a new
+    column are replaced by it. An empty table gives an empty one.
     """
-    kept = [c for c in rows.columns if c not in texts.values()]
+    kept = [c for c in rows.columns if c not in texts.values() and c not in texts]
 
     def compute(batches):
         for batch in batches:

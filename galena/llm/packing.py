@@ -42,7 +42,7 @@ def bucket_bounds(lengths: list[int], counts: list[int], buckets: int) -> list[i
     return sorted(set(bounds))
 
 
-def pack(docs: DataFrame, length: Column | None = None, window: int = WINDOW, budget: int = BUDGET,
+def pack(docs: DataFrame, length: Column | None = None, token_ids: str | None = None, window: int = WINDOW, budget: int = BUDGET,
          buckets: int = BUCKETS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Deals documents into batches of at most ``budget`` padded tokens.
 
@@ -54,13 +54,19 @@ def pack(docs: DataFrame, length: Column | None = None, window: int = WINDOW, bu
     length 0. Sequences of a bucket are numbered in hashed groups of about
     ``group_rows``, so no task orders a whole bucket; each group ends with one
     batch that may be partly filled. Repeated rows are packed like others.
+
+    ``token_ids`` names a column with the ids of a document, four bytes each; it
+    gives the lengths, and each sequence then holds its own ``token_ids``.
     """
     if length is None:
-        length = F.octet_length("text")
-    tokens = docs.select("doc_id", F.coalesce(length.cast("long"), F.lit(0)).alias("tokens"))
+        length = F.expr(f"octet_length({token_ids}) div 4") if token_ids else F.octet_length("text")
+    ids = [docs[token_ids].alias("ids")] if token_ids else []
+    tokens = docs.select("doc_id", F.coalesce(length.cast("long"), F.lit(0)).alias("tokens"), *ids)
     starts = F.sequence(F.lit(0), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(window))
-    cut = (tokens.select("doc_id", "tokens", F.explode(starts).alias("start"))
-           .select("doc_id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(window)).alias("length")))
+    own_ids = [F.expr("substring(ids, cast(4 * start + 1 as int), cast(4 * length as int))").alias("token_ids")] if token_ids else []
+    cut = (tokens.select("*", F.explode(starts).alias("start"))
+           .withColumn("length", F.least(F.col("tokens") - F.col("start"), F.lit(window)))
+           .select("doc_id", "start", "length", *own_ids))
     histogram = sorted(map(tuple, cut.groupBy("length").count().collect()))
     if not histogram:
         histogram = [(0, 0)]
@@ -82,4 +88,4 @@ def pack(docs: DataFrame, length: Column | None = None, window: int = WINDOW, bu
     return numbered.select(
         "doc_id", "start", "length", "bucket",
         F.concat_ws("-", "bucket", "part", F.expr("n div capacity")).alias("batch"),
-        F.expr("cast(n % capacity as int)").alias("slot"))
+        F.expr("cast(n % capacity as int)").alias("slot"), *(["token_ids"] if token_ids else []))

@@ -9,9 +9,11 @@ are ignored, so their names cannot clash with the results.
 from __future__ import annotations
 
 import os
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +40,6 @@ def decoder(spark: SparkSession, path: str):
     return decode
 
 
-def counter(spark: SparkSession, path: str, limit: int):
-    """A column function from texts to their token count and the number of
-    bytes of their pieces that fit into ``limit`` tokens."""
-    source = spark.sparkContext.broadcast(read_vocabulary(path))
-
-    @F.pandas_udf("n_tokens long, fitting_bytes long")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        vocab, rows = vocabulary(source.value), []
-        for text in texts:
-            pieces, counts = vocab.running_counts(text)
-            rows.append((counts[-1] if counts else 0, vocab.fitting_bytes(pieces, counts, limit)))
-        return pd.DataFrame(rows, columns=["n_tokens", "fitting_bytes"])
-
-    return count
-
-
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
@@ -85,14 +71,47 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids", decode("token_ids").alias("text"))
 
 
+def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
+    """The exact token count at every place where a text may be cut: ``doc_id``,
+    ``n_bytes``, and after each piece that the vocabulary splits the text into,
+    ``token_counts`` up to there and ``piece_ends``, the bytes of the pieces up to
+    there (as the vocabulary normalizes them). Stored once, the counts answer any
+    budget (``tokens_in``, ``bytes_within``) without encoding again. One row per
+    input row; an empty or NULL text has no pieces."""
+    source = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
+
+    def count(batches):
+        vocab = vocabulary(source.value)
+        for batch in batches:
+            counts, ends = [], []
+            for text in batch.column(1).to_pylist():
+                pieces, running = vocab.running_counts(text)
+                counts.append(running)
+                ends.append(list(accumulate(map(len, pieces if text.isascii() else (p.encode("utf-8", "replace") for p in pieces)))))
+            columns = [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()),
+                       pa.array(counts, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "token_counts", "piece_ends"])
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(count, f"doc_id {kind}, n_bytes long, token_counts array<int>, piece_ends array<int>")
+
+
+def tokens_in() -> Column:
+    """Tokens of the whole text, from stored counts."""
+    return F.coalesce(F.try_element_at("token_counts", F.lit(-1)), F.lit(0)).cast("long")
+
+
+def bytes_within(limit: int) -> Column:
+    """Bytes of the longest start of the text, cut after a piece, that encodes to
+    at most ``limit`` tokens, from stored counts."""
+    fitting = F.size(F.filter("token_counts", lambda n: n <= limit))
+    return F.when(fitting == 0, 0).otherwise(F.try_element_at("piece_ends", fitting)).cast("long")
+
+
 def count_documents(docs: DataFrame, path: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
-    """Length of every document in bytes and tokens, whether it exceeds
-    ``limit`` tokens, and where to cut it if so: ``fitting_bytes`` of its
-    split pieces (after the vocabulary's own normalization) fit. One row per
-    input row; an empty or NULL text has no tokens."""
-    count = counter(docs.sparkSession, path, limit)
-    counted = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-                          count(whole_text()).alias("counted"))
-    return counted.select("doc_id", "n_bytes", "counted.n_tokens",
-                          (F.col("counted.n_tokens") > limit).alias("over_limit"),
-                          "counted.fitting_bytes")
+    """Length of every document in bytes and tokens, whether it exceeds ``limit``
+    tokens, and how many bytes of it fit (``fitting_bytes``)."""
+    return prefix_counts(docs, path).select(
+        "doc_id", "n_bytes", tokens_in().alias("n_tokens"), (tokens_in() > limit).alias("over_limit"),
+        bytes_within(limit).alias("fitting_bytes"))

@@ -1,8 +1,7 @@
 """Toxicity scores from weak supervision.
 
 Terms (words and starts of words) that mark toxic texts are found in a bounded
-sample of labelled documents and joined by a short list of common insults. They
-are dealt to voters; two more voters look for patterns: several different terms,
+sample of labelled documents. They are dealt to voters; two more voters look for patterns: several different terms,
 and many for the length. A generative model reads how the voters agree over the
 whole corpus: expectation maximization estimates how often each one fires on
 toxic and on clean texts, and voters that fire together beyond that count for
@@ -31,7 +30,6 @@ LEXICON_VOTERS = 10
 DENSE_WORDS = 60  # fewer words than this for each term found is dense
 THRESHOLD = 0.3
 PREFIXES = (3, 4, 5, 6, 7, 8)
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 WORDS = re.compile(r"[^\W_]+")
 
 
@@ -105,10 +103,10 @@ def _cover(found: np.ndarray, terms: list[str], clean: np.ndarray) -> list[str]:
 
 
 def choose_terms(labelled: DataFrame) -> list[str]:
-    """The terms of the voters: common insults, then learned terms."""
+    """The terms of the voters, learned from the labels."""
     candidates = _candidates(labelled)
     if not candidates:
-        return INSULTS
+        return []
 
     def find(batches):
         terms = TermsOf(list(candidates))
@@ -120,8 +118,7 @@ def choose_terms(labelled: DataFrame) -> list[str]:
     matrix = np.zeros((len(rows), len(candidates)), bool)
     for i, row in enumerate(rows):
         matrix[i, row.found] = True
-    learned = _cover(matrix, list(candidates), np.array(list(candidates.values())))
-    return [*INSULTS, *(t for t in learned if t not in INSULTS)]
+    return _cover(matrix, list(candidates), np.array(list(candidates.values())))
 
 
 def votes(found: list[int], patterns: int) -> int:

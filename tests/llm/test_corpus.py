@@ -35,14 +35,18 @@ def test_ids_equal_the_reference_tokenizer(name):
         assert (counts[-1] if counts else 0) == len(ids)
 
 
-def test_text_that_fits_encodes_within_the_limit():
-    own = Vocabulary(tokens.read_vocabulary(tokens.vocabulary_path(tokens.BYTE_LEVEL_FILE)))
-    text = "Unbelievably antidisestablishmentarian words, naïvely counted."
+@pytest.mark.parametrize("name, gap", [(tokens.BYTE_LEVEL_FILE, ""), (tokens.WORD_FILE, " ")])
+def test_stored_counts_answer_any_budget(spark, name, gap):
+    path = tokens.vocabulary_path(name)
+    own = Vocabulary(tokens.read_vocabulary(path))
+    text = "Unbelievably antidisestablishmentarian words, naïvely  counted."
+    stored = tokens.prefix_counts(spark.createDataFrame([(1, text)], "doc_id long, text string"), path)
     pieces, counts = own.running_counts(text)
-    for limit in range(counts[-1] + 1):
-        fitting = text.encode()[:own.fitting_bytes(pieces, counts, limit)].decode()
-        assert len(own.encode(fitting)) // 4 <= limit
-    assert own.fitting_bytes(pieces, counts, counts[-1]) == len(text.encode())
+    for limit in range(counts[-1] + 2):
+        fitting = [p for p, n in zip(pieces, counts) if n <= limit]
+        row = stored.select(tokens.tokens_in().alias("all"), tokens.bytes_within(limit).alias("bytes")).first()
+        assert (row["all"], row["bytes"]) == (counts[-1], len("".join(fitting).encode()))
+        assert len(own.encode(gap.join(fitting))) // 4 == max([n for n in counts if n <= limit], default=0)
 
 
 def test_round_trip_and_counts_of_odd_rows(odd, empty):
@@ -189,6 +193,9 @@ def test_chunks_survive_edits(odd):
         assert ends[-1] == len(data) and max(b - a for a, b in zip([0, *ends], ends)) <= chunks.LARGEST
     prints = chunks.fingerprint_texts(odd.select("doc_id", "text"), {"print": "text"})
     assert prints.columns == ["doc_id", "print"] and prints.count() == len(ROWS)
+    replaced = chunks.fingerprint_texts(odd, {"fingerprint": "text"})
+    assert sorted(replaced.columns) == sorted(set(odd.columns) - {"text"})
+    assert {r.fingerprint for r in replaced.where("doc_id = 5").collect()} == {""}
 
 
 def _measures(text):

@@ -14,3 +14,5 @@ def test_documents_that_fit_the_window_stay_whole(spark):
     packed = corpus_pipeline.pack_batches(spark, docs, "").collect()
     assert [r.length for r in packed if r.doc_id == 1] == [count[1]]
     assert {i: sum(r.length for r in packed if r.doc_id == i) for i in count} == count
+    ids = {i: b"".join(bytes(r.token_ids) for r in sorted(packed, key=lambda r: r.start) if r.doc_id == i) for i in count}
+    assert {i: own.decode(data) for i, data in ids.items()} == {i: text or "" for i, text in rows}
