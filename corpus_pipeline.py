@@ -35,11 +35,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequences of all documents, by their exact number of tokens, dealt
-    into training batches. Tokens are counted once, as packing reads them twice."""
-    counted = tokens.count_documents(docs, tokens.vocabulary_path(tokens.BYTE_LEVEL_FILE))
-    lengths = materialize(counted.select("doc_id", "n_tokens"))
-    return packing.pack(lengths, length=lengths["n_tokens"])
+    """The token ids of all documents as sequences, dealt into training batches.
+    Texts are encoded once, as packing reads the ids twice."""
+    encoded = tokens.encode_documents(docs, tokens.vocabulary_path(tokens.BYTE_LEVEL_FILE))
+    return packing.pack(materialize(encoded), token_ids="token_ids")
 
 
 STAGES = [
