@@ -84,21 +84,6 @@ def aggregate_numeric(df: DataFrame, key: str, fn: str = "sum") -> DataFrame:
         *[agg(c).alias(c) for c in numeric])
 
 
-def zip_by_position(spark: SparkSession, frames: list[DataFrame], order_col: str) -> DataFrame:
-    """Line n of each input side by side, by a per-input ordinal taken from
-    ``order_col`` (use a shared row id when the inputs have one)."""
-    from galena.operators.ranking import dense_rank_table
-
-    out = None
-    for i, df in enumerate(frames):
-        ranked = dense_rank_table(df, order_col, "_pos", ascending=True)
-        cols = [F.col(c).alias(f"{c}_{i}") if c != order_col else F.col(c).alias(f"_o{i}")
-                for c in df.columns]
-        one = df.join(ranked, order_col).select("_pos", *cols)
-        out = one if out is None else out.join(one, "_pos")
-    return out
-
-
 def demographics_for(new_salary_rows: DataFrame) -> DataFrame:
     """What an insert trigger on the salary table adds to demographics: each
     new salary row's id and names, the other columns NULL."""

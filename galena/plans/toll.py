@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galena.sources.files import read_delimited_fields
+from galena.operators.sizing import materialize
+from galena.sources.files import csv_writer, read_delimited_fields
+from galena.sources.lines import side_by_side
 from galena.sources.tables import SCHEMAS, Tables
 from galena.sources.versioned import is_folder
 from galena.streaming import toll as stream
@@ -57,8 +59,38 @@ def toll_consolidate_files(spark: SparkSession, vehicle_csv: str, plaza_tsv: str
                             read_payment_codes(spark, payment_txt))
 
 
+ARCHIVE_FILES = {"vehicle": "vehicle-data.csv", "plaza": "tollplaza-data.tsv", "payment": "payment-data.txt"}
+CAPITALS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def consolidate_archives(lines: DataFrame) -> DataFrame:
+    """One record for every line position of each toll archive, with fields from
+    its three files (``delivery_id``, ``file_name``, ``line_number``, ``line``).
+
+    Row ids restart and repeat, so only the position matches lines. Values are
+    text as written, with the vehicle type in capitals; what is missing or empty
+    is NULL."""
+    vehicle, plaza = F.split("vehicle", ",", -1), F.split("plaza", "\t", -1)
+    fields = {
+        "row_id": F.get(vehicle, 0), "event_time": F.get(vehicle, 1), "vehicle_number": F.get(vehicle, 2),
+        "vehicle_type": F.translate(F.get(vehicle, 3), *CAPITALS),
+        "axles": F.get(plaza, 4), "plaza_id": F.get(plaza, 5), "plaza_code": F.get(plaza, 6),
+        "payment_code": F.substring("payment", 59, 3), "vehicle_code": F.substring("payment", 63, 5)}
+    return side_by_side(lines, ARCHIVE_FILES).select(
+        "delivery_id", "line_position", *(F.nullif(value, F.lit("")).alias(name) for name, value in fields.items()))
+
+
 # ------------------------------------------------------------------ the jobs
 
+def toll_archive_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated records of all archives, written as tab-separated files."""
+    from galena.session import run_folder
+
+    records = materialize(consolidate_archives(Tables(spark, root).toll_file_lines))
+    csv_writer(records).option("sep", "\t").csv(f"{run_folder(spark, 'toll_archive_load', root)}/records")
+    return records
+
+
 def stream_parse_toll_job(spark: SparkSession, root: str) -> DataFrame:
     """Parsed messages; the rejected records are written with their raw
     value and reason."""

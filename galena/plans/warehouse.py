@@ -22,6 +22,7 @@ from galena.functions.arithmetic import int_avg, int_div, percent, round_half_up
 from galena.functions.calendar import as_date_literal, month_boundaries, year_boundaries
 from galena.operators.maintenance import Rule, check_constraints, rule_violations
 from galena.operators.ranking import dense_rank_desc, rank_at_most, top_k, with_dense_ranks
+from galena.operators.sequence import number_rows
 from galena.operators.sizing import materialize
 from galena.operators.star import (Measure, attach, rollup_to_attributes,
                                    rollup_to_keys, rollup_to_rows)
@@ -642,6 +643,29 @@ def approx_sales_quantiles(f: DataFrame, quantiles=(0.5, 0.9, 0.99),
         F.col("value").cast("long").alias("value"))
 
 
+def order_ledger(f: DataFrame) -> DataFrame:
+    """Every order in one sequence by date, undated orders last, with its place
+    and the total sales up to it."""
+    orders = f.groupBy("order_number").agg(
+        F.min("order_date").alias("order_date"), F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("order_sales"))
+    return number_rows(orders, [F.col("order_date").asc_nulls_last(), F.col("order_number")],
+                       position="order_position", sums={"running_sales": "order_sales"})
+
+
+def monthly_cohort_retention(f: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each later
+    month. Lines are reduced to customers and months before anything else."""
+    month = F.trunc("order_date", "month")
+    active = dated(f).select("customer_key", month.alias("month")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = first.select("cohort_month", F.explode("months").alias("month")) \
+        .groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active_customers"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", everyone).withColumn(
+        "active_pct", F.col("active_customers") * 100.0 / F.col("cohort_customers"))
+
+
 def delete_old_customers(c: DataFrame, as_of: str = AS_OF, max_age: int = 60) -> DataFrame:
     """Customers kept by the retention rule: drop those aged ``max_age`` or
     more; unknown birthdates stay."""
@@ -948,6 +972,15 @@ def cumulative_sales_by_month_job(spark, root):
     return cumulative_sales(_t(spark, root).fact_sales, grain="month")
 
 
+def order_ledger_job(spark, root):
+    """The sales journal: every order by date with the running total."""
+    return order_ledger(_t(spark, root).fact_sales)
+
+
+def monthly_cohort_retention_job(spark, root):
+    return monthly_cohort_retention(_t(spark, root).fact_sales)
+
+
 def retain_customers(spark: SparkSession, warehouse_root: str, as_of: str = AS_OF,
                      max_age: int = 60) -> DataFrame:
     """The scheduled retention: read the newest version of the customer

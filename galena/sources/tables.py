@@ -57,6 +57,18 @@ SCHEMAS: dict[str, str] = {
         "quantity_ordered string, price_each string, order_date string, "
         "purchase_address string"
     ),
+    "retail_file_lines": (
+        "source_file string, line_number bigint, order_id string, product string, "
+        "quantity_ordered string, price_each string, order_date string, "
+        "purchase_address string"
+    ),
+    "toll_file_lines": (
+        "delivery_id bigint, file_name string, line_number bigint, line string"
+    ),
+    "staff_records": (
+        "employee_id bigint, record_type string, first_name string, last_name string, "
+        "age int, gender string, birth_date date, occupation string, salary int, dept_id bigint"
+    ),
     "toll_messages": (
         "msg_offset bigint, topic_partition int, received_at timestamp_ntz, value string"
     ),
