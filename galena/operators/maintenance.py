@@ -86,17 +86,6 @@ def extend_dimension(existing: DataFrame, names: DataFrame, id_col: str, name_co
             .unionByName(fresh_rows))
 
 
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows that survive ``DELETE ... WHERE predicate``; a NULL predicate
-    keeps the row."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
-
-
-def cascade_delete(children: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
-    """Child rows whose parent ``key`` survived a delete."""
-    return children.join(survivors.select(key), key, "left_semi")
-
-
 @dataclass(frozen=True)
 class Rule:
     """A declared rule: ``kind`` is not_null, unique, foreign_key or

@@ -11,6 +11,8 @@ are deduplicated, so a repeated show keeps all its links.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,8 +225,8 @@ def catalog_file_load(spark: SparkSession, csv_path: str, warehouse: str) -> Dat
     """Load the raw catalogue CSV into the nine tables below ``warehouse``.
 
     Records that are too short and rows that fail to parse go to
-    ``rejected_records`` with their reason. The file cannot be split, so its
-    rows are read once and written before they are used. Returns (table_name,
+    ``rejected_records`` with their reason. The
+    file's rows are read once and written before they are used. Returns (table_name,
     row_count) of all ten tables."""
     rows, short = read_csv_tolerant(spark, csv_path, TEXT_COLUMNS,
                                     header_first_field=TEXT_COLUMNS[0])
@@ -289,6 +291,33 @@ def reload_dimensions(first: DataFrame, following: DataFrame, warehouse: str) ->
     return out
 
 
+def apply_delivery(following: DataFrame, warehouse: str) -> DataFrame:
+    """Apply the next catalogue delivery to the tables below ``warehouse`` and say
+    what changed: for every show, before or after, whether it was inserted, deleted
+    or kept, and how many links to names it gained and lost.
+
+    The delivery is the whole catalogue, so a show it lacks goes with all its links.
+    Names keep their ids, which is what links are compared on."""
+    spark = following.sparkSession
+
+    def linked() -> DataFrame:
+        """Each show, and each of its links."""
+        tables = [read_latest(spark, warehouse, "shows").select("show_id", F.lit("").alias("entity"), F.lit(0).alias("id"))]
+        tables += [read_latest(spark, warehouse, bridge).select("show_id", F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("id"))
+                   for entity, _, bridge in ENTITIES.values()]
+        return reduce(DataFrame.unionByName, tables)
+
+    before = linked()
+    catalog_load(following, warehouse)
+    both = before.withColumn("change", F.lit(-1)).unionByName(linked().withColumn("change", F.lit(1)))
+    changes = both.distinct().groupBy("show_id", "entity", "id").agg(F.sum("change").alias("change"))
+    link, show = F.col("entity") != "", F.max(F.when(F.col("entity") == "", F.col("change")))
+    return changes.groupBy("show_id").agg(
+        F.when(show == 1, "insert").when(show == -1, "delete").otherwise("keep").alias("action"),
+        F.count_if(link & (F.col("change") == 1)).alias("links_added"),
+        F.count_if(link & (F.col("change") == -1)).alias("links_deleted"))
+
+
 # ------------------------------------------------------------------ the jobs
 
 def _accepted_and_shows(spark, root):
@@ -364,3 +393,12 @@ def dimension_reload_ids_job(spark, root):
 def catalog_rejected_titles_job(spark, root):
     """Catalogue rows the parser rejects, stripped, with their reason."""
     return parse_titles(Tables(spark, root).catalog_titles)[2]
+
+
+def catalog_delta_load_job(spark, root):
+    """The second catalogue delivery applied to the first, show by show."""
+    from galena.session import run_folder
+
+    t, warehouse = Tables(spark, root), run_folder(spark, "catalog_delta_load", root)
+    catalog_load(t.catalog_titles, warehouse)
+    return apply_delivery(t.catalog_titles_next, warehouse)

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galena.functions.calendar import iso_date_text, parse_iso_date
 from galena.operators.lookup import lookup_first
 from galena.operators.maintenance import incremental_load, latest_per_key
+from galena.operators.sizing import materialize
 from galena.sources.files import read_csv, write_csv
+from galena.sources.partitioned import upsert_rows
 from galena.sources.versioned import job_table, next_path, write_next
 from galena.sources.tables import Tables
 
@@ -106,6 +108,52 @@ def fx_convert(transactions: DataFrame, rates: DataFrame) -> DataFrame:
         (F.col("amount").cast("double") * F.coalesce(F.col("_rate"), F.lit(1.0))).alias("amount_usd"))
 
 
+def first_response(responses: DataFrame) -> DataFrame:
+    """Per request date, the response that was fetched first."""
+    others = [c for c in responses.columns if c not in ("request_date", "fetched_at")]
+    return responses.groupBy("request_date").agg(F.min(F.struct("fetched_at", *others)).alias("r")).select("request_date", "r.*")
+
+
+def changed_rates(responses: DataFrame) -> DataFrame:
+    """Currencies and days whose rate into USD differs between the first and the
+    last response for the day: ``rate_before`` and ``rate_after``, NULL where a
+    response has none."""
+    rates = [latest_per_key(fx_rates_load(r)[0], ["from_currency", "effective_date"], "to_currency").select(
+        "from_currency", "effective_date", F.col("exchange_rate").alias(name))
+        for r, name in ((first_response(responses), "rate_before"), (responses, "rate_after"))]
+    both = rates[0].join(rates[1], ["from_currency", "effective_date"], "full")
+    return both.where("NOT rate_before <=> rate_after")
+
+
+def fx_restatement(transactions: DataFrame, responses: DataFrame) -> DataFrame:
+    """The transactions whose conversion changed when rates were fetched again,
+    with rates and amounts before and after. A rate that is missing counts as 1."""
+    rates = changed_rates(responses)
+    found = transactions.join(rates, (F.col("currency") == F.col("from_currency"))
+                              & (F.col("transaction_date") == F.col("effective_date")))
+    before, after = (F.coalesce(c, F.lit(1.0)) for c in ("rate_before", "rate_after"))
+    amount = F.col("amount").cast("double")
+    return found.select("transaction_id", "transaction_date", "currency", "amount", before.alias("rate_before"),
+                        after.alias("rate_after"), (amount * before).alias("amount_usd_before"), (amount * after).alias("amount_usd_after"),
+                        F.col("rate_after").isNull().alias("rate_missing"))
+
+
+def restate(transactions: DataFrame, responses: DataFrame, root: str) -> DataFrame:
+    """Bring the converted transactions below ``root`` up to date with rates that were
+    fetched again, and return what changed. Only months with a changed transaction
+    are rewritten."""
+    changes = materialize(fx_restatement(transactions, responses))
+    restated = transactions.join(changes.select("transaction_id", "rate_after", "rate_missing", "amount_usd_after"), "transaction_id") \
+        .withColumnsRenamed({"rate_after": "exchange_rate", "amount_usd_after": "amount_usd"})
+    upsert_rows(restated, root, "converted", ["transaction_id"], transaction_month())
+    return changes.drop("rate_missing")
+
+
+def transaction_month() -> Column:
+    """Months since year 0, 0 without a date."""
+    return F.coalesce(F.year("transaction_date") * 12 + F.month("transaction_date") - 1, F.lit(0))
+
+
 def fx_convert_undated(transactions: DataFrame, rates_as_given: DataFrame) -> DataFrame:
     """The older conversion: rates kept as the service gives them (base to
     quoted currency) and matched on the quoted currency alone, taking the
@@ -284,6 +332,17 @@ def fx_convert_job(spark, root):
     return fx_convert(t.fin_transactions, _rates(t))
 
 
+def fx_restatement_job(spark, root):
+    """All transactions converted with the first rates of each day and stored by
+    month, then restated with the last ones."""
+    from galena.session import run_folder
+
+    t, folder = _t(spark, root), run_folder(spark, "fx_restatement", root)
+    before = fx_convert(t.fin_transactions, fx_rates_load(first_response(t.fx_responses))[0])
+    upsert_rows(before, folder, "converted", ["transaction_id"], transaction_month())
+    return restate(t.fin_transactions, t.fx_responses, folder)
+
+
 def fx_convert_undated_job(spark, root):
     t = _t(spark, root)
     as_given = fx_flatten_rates(fx_latest_response(t.fx_responses)).filter(

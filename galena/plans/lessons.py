@@ -9,7 +9,7 @@ department_name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEMOGRAPHICS_SCHEMA = ("employee_id int, first_name string, last_name string, age int, "
@@ -18,14 +18,19 @@ SALARY_SCHEMA = ("employee_id int, first_name string, last_name string, occupati
                  "salary int, dept_id int")
 
 
-def raise_and_bonus(salary: DataFrame, pivot: int = 45000, bonus_dept: int = 6) -> DataFrame:
+def raise_and_bonus_columns(pivot: int = 45000, bonus_dept: int = 6) -> tuple[Column, Column]:
     """New salary: +5% above ``pivot``, +7% below, NULL at exactly ``pivot``
     (no branch matches); a 10% bonus in department ``bonus_dept``. Decimal
     arithmetic, as the SQL literals are exact."""
     s = F.col("salary").cast("decimal(12,2)")
     new_salary = (F.when(F.col("salary") < pivot, s * F.lit(1.07).cast("decimal(4,2)"))
                   .when(F.col("salary") > pivot, s * F.lit(1.05).cast("decimal(4,2)")))
-    bonus = F.when(F.col("dept_id") == bonus_dept, s * F.lit(0.10).cast("decimal(4,2)"))
+    return new_salary, F.when(F.col("dept_id") == bonus_dept, s * F.lit(0.10).cast("decimal(4,2)"))
+
+
+def raise_and_bonus(salary: DataFrame, pivot: int = 45000, bonus_dept: int = 6) -> DataFrame:
+    """Each employee's names and salary with the raise and bonus."""
+    new_salary, bonus = raise_and_bonus_columns(pivot, bonus_dept)
     return salary.select("first_name", "last_name", "salary",
                          new_salary.alias("new_salary"), bonus.alias("bonus"))
 
@@ -97,20 +102,3 @@ def propagate_inserts(new_salary_rows: DataFrame, demographics: DataFrame) -> Da
     """Demographics after the trigger has run for ``new_salary_rows``."""
     added = demographics_for(new_salary_rows)
     return demographics.select(*added.columns).unionByName(added)
-
-
-def start_insert_propagation(new_salary_stream: DataFrame, salary_path: str,
-                             demographics_path: str, checkpoint: str):
-    """The trigger as a stream: new salary rows are appended to the salary
-    table and their (id, names) to demographics, each through Spark's
-    exactly-once file sink, so a replayed batch adds nothing twice."""
-    from galena.streaming.toll import StreamingJob
-
-    queries = []
-    for df, path, name in [(new_salary_stream, salary_path, "salary"),
-                           (demographics_for(new_salary_stream), demographics_path,
-                            "demographics")]:
-        queries.append(df.writeStream.format("parquet").option("path", path)
-                       .option("checkpointLocation", f"{checkpoint}/{name}")
-                       .trigger(availableNow=True).start())
-    return StreamingJob(queries)

@@ -22,6 +22,7 @@ from galena.functions.arithmetic import int_avg, int_div, percent, round_half_up
 from galena.functions.calendar import as_date_literal, month_boundaries, year_boundaries
 from galena.operators.maintenance import Rule, check_constraints, rule_violations
 from galena.operators.ranking import dense_rank_desc, rank_at_most, top_k, with_dense_ranks
+from galena.operators.references import Reference, delete_with_dependents
 from galena.operators.sequence import number_rows
 from galena.operators.sizing import materialize
 from galena.operators.star import (Measure, attach, rollup_to_attributes,
@@ -981,6 +982,32 @@ def monthly_cohort_retention_job(spark, root):
     return monthly_cohort_retention(_t(spark, root).fact_sales)
 
 
+STAR_REFERENCES = [
+    Reference("fact_sales", "customer_key", "dim_customers", "customer_key"),
+    Reference("fact_sales", "product_key", "dim_products", "product_key"),
+]
+
+
+def customer_retention(customers: DataFrame, sales: DataFrame, warehouse_root: str, as_of: str = AS_OF,
+                       max_age: int = 60) -> tuple[DataFrame, DataFrame]:
+    """Delete customers aged ``max_age`` or more with all their sales lines. Both
+    tables are written below ``warehouse_root`` as new versions and returned."""
+    from galena.sources.versioned import write_next
+
+    old = age_in_years("birthdate", as_of) >= max_age
+    kept = delete_with_dependents({"dim_customers": customers, "fact_sales": sales},
+                                  [r for r in STAR_REFERENCES if r.parent == "dim_customers"], {"dim_customers": old})
+    return tuple(write_next(kept[name], warehouse_root, name) for name in ("dim_customers", "fact_sales"))
+
+
+def customer_retention_run_job(spark, root):
+    """The sales lines that are left after the retention."""
+    from galena.session import job_folder
+
+    t = _t(spark, root)
+    return customer_retention(t.dim_customers, t.fact_sales, job_folder(spark, "customer_retention_run", root))[1]
+
+
 def retain_customers(spark: SparkSession, warehouse_root: str, as_of: str = AS_OF,
                      max_age: int = 60) -> DataFrame:
     """The scheduled retention: read the newest version of the customer
