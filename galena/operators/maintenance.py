@@ -8,10 +8,11 @@ the old one, so a job never overwrites what it reads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galena.operators.ranking import dense_rank_table
@@ -100,54 +101,65 @@ class Rule:
     limit: int | None = None
 
 
-def rule_violations(tables: dict[str, DataFrame], rule: Rule) -> DataFrame:
-    """The rows of ``rule.table`` that break ``rule``, whole.
-
-    Repeated and missing keys are found on the key column alone and written;
-    their rows are then picked by a join whose small side has a known size, so
-    that whole rows need not be shuffled."""
-    df = tables[rule.table]
-    c = F.col(rule.column)
-    if rule.kind == "not_null":
-        return df.filter(c.isNull())
-    if rule.kind in ("unique", "foreign_key"):
-        keys = df.filter(c.isNotNull()).groupBy(rule.column).agg(F.count(F.lit(1)).alias("_copies"))
-        if rule.kind == "unique":
-            broken = keys.filter(F.col("_copies") > 1)
+def broken_keys(tables: Mapping[str, DataFrame], table: str, rules: Mapping[int, Rule]) -> DataFrame:
+    """(rule, key): the repeated keys and the keys without a parent, for all unique
+    and foreign-key ``rules`` of a table at once. Only key columns are read, as
+    text, and counted per task before they meet."""
+    def keys(df: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(i).alias("rule"), F.col(c).cast("string").alias("key")) for i, c in columns.items()))
+        return df.select(F.explode(pairs).alias("k")).select("k.*").where("key IS NOT NULL")
+
+    counts = keys(tables[table], {i: r.column for i, r in rules.items()}).groupBy("rule", "key").agg(F.count("*").alias("copies"))
+    unique = [i for i, r in rules.items() if r.kind == "unique"]
+    broken = counts.where(F.col("rule").isin(unique) & (F.col("copies") > 1)).select("rule", "key")
+    foreign = {i: r for i, r in rules.items() if r.kind == "foreign_key"}
+    if foreign:
+        parents = reduce(DataFrame.unionByName, [keys(tables[r.parent], {i: r.parent_column}) for i, r in foreign.items()])
+        broken = broken.unionByName(counts.where(F.col("rule").isin(list(foreign))).select("rule", "key")
+                                    .join(parents, ["rule", "key"], "left_anti"))
+    return broken
+
+
+def broken_rows(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of ``table`` that break any of ``rules``, whole, with one bit per
+    broken rule in ``broken``: bit n for ``rules[n]``. Rules of other tables are
+    ignored.
+
+    The table is read once for its keys and once for its rows. Broken keys are
+    written in between, so that their size is known when rows are looked up."""
+    df, bits = tables[table], []
+    own = {i: r for i, r in enumerate(rules) if r.table == table}
+    keyed = {i: r for i, r in own.items() if r.kind in ("unique", "foreign_key")}
+    found = materialize(broken_keys(tables, table, keyed)) if keyed else None
+    for i, r in own.items():
+        if i in keyed:
+            keys = found.where(F.col("rule") == i).select(F.col("key").alias(f"_key{i}"))
+            df = df.join(keys, F.col(r.column).cast("string") == F.col(f"_key{i}"), "left")
+            broken = F.col(f"_key{i}").isNotNull()
+        elif r.kind == "not_null":
+            broken = F.col(r.column).isNull()
+        elif r.kind == "max_length":
+            broken = F.coalesce(F.char_length(r.column) > r.limit, F.lit(False))
         else:
-            parent = tables[rule.parent].select(F.col(rule.parent_column).alias("_pk"))
-            broken = keys.join(parent, c == F.col("_pk"), "left_anti")
-        return df.join(materialize(broken.select(rule.column)), rule.column, "left_semi")
-    if rule.kind == "max_length":
-        return df.filter(F.char_length(c) > rule.limit)
-    raise ValueError(rule.kind)
-
-
-def violation_count(tables: dict[str, DataFrame], rule: Rule) -> DataFrame:
-    """(table_name, column_name, rule, violations) for one rule, counted
-    without materializing the offending rows: foreign keys are checked on
-    per-key line counts, so the child table is aggregated before the join."""
-    df = tables[rule.table]
-    c = F.col(rule.column)
-    if rule.kind == "foreign_key":
-        per_key = df.filter(c.isNotNull()).groupBy(rule.column).agg(
-            F.count(F.lit(1)).alias("_n"))
-        parent = tables[rule.parent].select(F.col(rule.parent_column).alias("_pk"))
-        missing = per_key.join(parent, F.col(rule.column) == F.col("_pk"), "left_anti")
-        n = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
-    elif rule.kind == "unique":
-        n = (df.filter(c.isNotNull()).groupBy(rule.column).agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
-    else:
-        n = rule_violations(tables, rule).agg(F.count(F.lit(1)).alias("violations"))
-    return n.select(F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
-                    F.lit(rule.kind).alias("rule"), F.col("violations").cast("long"))
-
-
-def check_constraints(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+            raise ValueError(r.kind)
+        bits.append(F.when(broken, F.lit(1 << i)).otherwise(0).cast("long"))
+    mask = reduce(Column.__add__, bits, F.lit(0).cast("long"))
+    return df.select(*tables[table].columns, mask.alias("broken")).where("broken != 0")
+
+
+def count_violations(spark: SparkSession, rules: Sequence[Rule], broken: Sequence[DataFrame]) -> DataFrame:
+    """One row per rule with its number of violating rows, zero included, from the
+    results of ``broken_rows``."""
+    declared = spark.createDataFrame([(i, r.table, r.column, r.kind) for i, r in enumerate(rules)],
+                                     "number int, table_name string, column_name string, rule string")
+    masks = reduce(DataFrame.unionByName, [rows.groupBy("broken").agg(F.count("*").alias("rows")) for rows in broken])
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(len(rules) - 1)), lambda n: F.getbit("broken", n) == 1)
+    found = masks.select(F.explode(numbers).alias("number"), "rows").groupBy("number").agg(F.sum("rows").alias("rows"))
+    return declared.join(found, "number", "left").select(
+        "table_name", "column_name", "rule", F.coalesce("rows", F.lit(0)).alias("violations"))
+
+
+def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its number of violating rows, zero included."""
-    out = None
-    for r in rules:
-        one = violation_count(tables, r)
-        out = one if out is None else out.unionByName(one)
-    return out
+    named = dict.fromkeys(r.table for r in rules)
+    return count_violations(next(iter(tables.values())).sparkSession, rules, [broken_rows(tables, t, rules) for t in named])

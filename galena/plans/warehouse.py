@@ -14,13 +14,14 @@ join and a hot customer or product only costs a partial aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galena.functions.arithmetic import int_avg, int_div, percent, round_half_up
 from galena.functions.calendar import as_date_literal, month_boundaries, year_boundaries
-from galena.operators.maintenance import Rule, check_constraints, rule_violations
+from galena.operators.maintenance import Rule, broken_rows, count_violations
 from galena.operators.ranking import dense_rank_desc, rank_at_most, top_k, with_dense_ranks
 from galena.operators.references import Reference, delete_with_dependents
 from galena.operators.sequence import number_rows
@@ -889,28 +890,20 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_constraints_job(spark, root):
-    """Violation counts per rule, with the violating rows written to one
-    quarantine table per rule."""
+    """Violation counts per rule, counted on the violating rows set aside."""
     from galena.session import job_folder
 
-    return quarantine_violations(spark, root, job_folder(spark, "check_constraints", root))
+    return count_violations(spark, STAR_RULES, write_quarantine(
+        star_tables(spark, root), job_folder(spark, "check_constraints", root)).values())
 
 
-def write_quarantine(tables: dict[str, DataFrame], quarantine_root: str) -> list[DataFrame]:
-    """Write the violating rows of every rule as the next version of
-    ``<quarantine_root>/<table>__<column>__<rule>`` and return the written
-    tables, in the order of the rules."""
+def write_quarantine(tables: dict[str, DataFrame], quarantine_root: str) -> dict[str, DataFrame]:
+    """Write the rows of each table that break a rule as the next version of
+    ``<quarantine_root>/<table>``, once each, with a bit for every broken rule, and
+    return the written tables."""
     from galena.sources.versioned import write_next
 
-    return [write_next(rule_violations(tables, r), quarantine_root,
-                       f"{r.table}__{r.column}__{r.kind}") for r in STAR_RULES]
-
-
-def quarantine_violations(spark: SparkSession, root: str, quarantine_root: str) -> DataFrame:
-    """Set the violating rows aside and return their number per rule."""
-    tables = star_tables(spark, root)
-    write_quarantine(tables, quarantine_root)
-    return check_constraints(tables, STAR_RULES)
+    return {t: write_next(broken_rows(tables, t, STAR_RULES), quarantine_root, t) for t in tables}
 
 
 def quarantine_rows(tables: dict[str, DataFrame], quarantine_root: str) -> DataFrame:
@@ -919,12 +912,12 @@ def quarantine_rows(tables: dict[str, DataFrame], quarantine_root: str) -> DataF
     tables, NULL where the row's table has no such column."""
     columns = dict.fromkeys(c for t in ("dim_customers", "dim_products", "fact_sales")
                             for c in tables[t].columns)
-    out = None
-    for r, rows in zip(STAR_RULES, write_quarantine(tables, quarantine_root)):
-        one = rows.withColumns({"table_name": F.lit(r.table), "column_name": F.lit(r.column),
-                                "rule": F.lit(r.kind)})
-        out = one if out is None else out.unionByName(one, allowMissingColumns=True)
-    return out.select("table_name", "column_name", "rule", *columns)
+    aside = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), write_quarantine(tables, quarantine_root).values())
+    rules = F.array(*(F.when(F.col("broken").bitwiseAND(F.lit(1 << i)) != 0, F.struct(
+        F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"), F.lit(r.kind).alias("rule")))
+        for i, r in enumerate(STAR_RULES)))
+    each = aside.select("*", F.explode(F.array_compact(rules)).alias("r"))
+    return each.select("r.*", *columns)
 
 
 def quarantine_rows_job(spark, root):

@@ -4,6 +4,7 @@ and rows set aside for breaking a rule."""
 import datetime as dt
 import os
 
+from galena.operators.maintenance import check_constraints
 from galena.plans import warehouse
 from galena.plans.warehouse_load import STAR_TABLES, add_sales, refresh_warehouse
 from galena.sources.files import write_csv
@@ -38,5 +39,5 @@ def test_every_violation_is_set_aside(spark, tmp_path):
     tables = warehouse.star_tables(spark, os.path.join(data_dir(), "odd"))
     rows = warehouse.quarantine_rows(tables, str(tmp_path))
     found = {tuple(r)[:3]: r["count"] for r in rows.groupBy("table_name", "column_name", "rule").count().collect()}
-    expected = warehouse.check_constraints(tables, warehouse.STAR_RULES).where("violations > 0").collect()
+    expected = check_constraints(tables, warehouse.STAR_RULES).where("violations > 0").collect()
     assert found == {tuple(r)[:3]: r["violations"] for r in expected} and found
