@@ -46,11 +46,6 @@ def iso_date_text(date) -> Column:
     return F.date_format(as_col(date), "yyyy-MM-dd")
 
 
-def month_label(date) -> Column:
-    """``yyyy-MMM`` label of a date, e.g. ``2021-Mar``."""
-    return F.date_format(as_col(date), "yyyy-MMM")
-
-
 # English month abbreviations of C ``ctime()`` text, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

@@ -18,6 +18,7 @@ from galena.sources.lines import side_by_side
 from galena.sources.tables import SCHEMAS, Tables
 from galena.sources.versioned import is_folder
 from galena.streaming import toll as stream
+from galena.streaming import traffic
 
 # Field positions (1-based) kept from each layout.
 VEHICLE_FIELDS = {"rowid": 1, "timestamp": 2, "vehicle_number": 3, "vehicle_type": 4}
@@ -110,18 +111,21 @@ def stream_publish_job(spark, root):
     return job_table(spark, "stream_publish", root, "outgoing_topic", encoded)
 
 
+def message_source(spark: SparkSession, root: str) -> DataFrame:
+    """The message table below ``root`` as a stream."""
+    table = f"{root.rstrip('/')}/toll_messages.parquet"
+    if is_folder(spark, table):
+        return stream.file_source(spark, table, SCHEMAS["toll_messages"])
+    return stream.file_source(spark, root, SCHEMAS["toll_messages"], glob="toll_messages.parquet")
+
+
 def append_messages(spark: SparkSession, root: str, job: str, with_offset: bool = False) -> DataFrame:
     """Stream the message table below ``root`` into the table of ``job`` until
     it has caught up, then read that table."""
     from galena.session import job_folder
 
     base = job_folder(spark, job, root)
-    table = f"{root.rstrip('/')}/toll_messages.parquet"
-    if is_folder(spark, table):
-        source = stream.file_source(spark, table, SCHEMAS["toll_messages"])
-    else:
-        source = stream.file_source(spark, root, SCHEMAS["toll_messages"], glob="toll_messages.parquet")
-    stream.start_table_sink(source, f"{base}/table", f"{base}/rejects", f"{base}/state",
+    stream.start_table_sink(message_source(spark, root), f"{base}/table", f"{base}/rejects", f"{base}/state",
                             with_offset=with_offset).awaitTermination()
     return stream.read_sink_table(spark, f"{base}/table", with_offset)
 
@@ -136,6 +140,15 @@ def toll_traffic_report_job(spark, root):
     return stream.hourly_traffic(append_messages(spark, root, "toll_traffic_report", with_offset=True))
 
 
+def toll_traffic_counts_job(spark, root):
+    """Hourly traffic kept up to date by the stream, without a table of messages."""
+    from galena.session import job_folder
+
+    folder = job_folder(spark, "toll_traffic_counts", root)
+    traffic.start_traffic_counts(message_source(spark, root), folder).awaitTermination()
+    return traffic.read_traffic(spark, folder)
+
+
 def toll_rejected_messages_job(spark, root):
     """Malformed toll messages with their raw value and the failed rule."""
     return stream.parse_toll(Tables(spark, root).toll_messages)[1]

@@ -604,23 +604,6 @@ def customer_spend_lookup(f: DataFrame, min_sales: int = 50000,
             .filter(F.col("total_sales") >= min_sales))
 
 
-SPEND_LOOKUP_SQL = """
-SELECT customer_key, SUM(sales_amount) AS total_sales
-FROM fact_sales
-WHERE :customer_key IS NULL OR customer_key = :customer_key
-GROUP BY customer_key
-HAVING SUM(sales_amount) >= :min_sales
-"""
-
-
-def customer_spend_lookup_sql(spark: SparkSession, min_sales: int = 50000,
-                              customer_key: int | None = None) -> DataFrame:
-    """The same lookup as a parameterized SQL statement over the
-    ``fact_sales`` view."""
-    return spark.sql(SPEND_LOOKUP_SQL, args={"min_sales": min_sales,
-                                             "customer_key": customer_key})
-
-
 def repeated_fact_lines(f: DataFrame) -> DataFrame:
     """Fact lines occurring more than once, with their number of copies."""
     return (f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -1013,12 +996,6 @@ def retain_customers(spark: SparkSession, warehouse_root: str, as_of: str = AS_O
                       "dim_customers")
 
 
-def publish_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the database that holds the published report tables and views."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
-
-
 # ------------------------------------------------------------ published views
 
 # View name -> its report over the fact lines, customers and products.

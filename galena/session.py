@@ -49,14 +49,6 @@ def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
     }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL options of ``DEFAULT_CONF`` on an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-    return spark
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, job state and job output.
 

@@ -96,14 +96,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """A catalog table by (optionally database-qualified) name, or a Parquet
-    table below ``root`` when one is given."""
-    if root is not None:
-        return read_table(spark, root, name)
-    return spark.table(name)
-
-
 class Tables:
     """Lazy access to the tables below one folder: ``Tables(spark, root).fact_sales``."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from galena.plans import toll
 from galena.sources.tables import SCHEMAS
 from galena.streaming import toll as stream
+from galena.streaming import traffic
 
 # Made-up messages: good ones, a single-digit day, wrong field counts, an
 # impossible date, a non-integer id, an empty value and a redelivery.
@@ -121,3 +122,22 @@ def test_redelivered_messages_count_once_in_hourly_traffic(spark):
     traffic = stream.hourly_traffic(stream.stream_parse_toll(frame(spark)))
     assert sorted(map(tuple, traffic.collect())) == [
         (dt.datetime(2024, 3, 1, 0), 4002, "CAR", 1), (dt.datetime(2024, 3, 10, 23), 4010, "TRUCK", 1)]
+
+
+def test_a_new_file_changes_only_its_hours(spark, tmp_path):
+    schema, topic, root = SCHEMAS["toll_messages"], str(tmp_path / "topic"), str(tmp_path / "job")
+    at = dt.datetime(2024, 3, 9)
+
+    def arrive(*messages):
+        """Made-up messages of one plaza: offset and hour."""
+        rows = [(n, 0, at, f"Fri Mar  1 {hour:02d}:10:00 2024,5,car,4000") for n, hour in messages]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(topic)
+        traffic.start_traffic_counts(spark.readStream.schema(schema).parquet(topic), root).awaitTermination()
+        return {r.hour_start.hour: r.vehicles for r in traffic.read_traffic(spark, root).collect()}
+
+    assert arrive((1, 7), (2, 7), (2, 7), (9000, 8)) == {7: 2, 8: 1}
+    assert arrive((2, 7), (9000, 8), (9001, 8), (3, 9)) == {7: 2, 8: 2, 9: 1}
+    changed = {r.hour % 24 for r in spark.read.parquet(f"{root}/rows/1-*/traffic").collect()}
+    assert changed == {8, 9}
+    traffic.start_traffic_counts(spark.readStream.schema(schema).parquet(topic), root).awaitTermination()
+    assert {r.hour_start.hour: r.vehicles for r in traffic.read_traffic(spark, root).collect()} == {7: 2, 8: 2, 9: 1}
