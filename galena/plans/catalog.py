@@ -336,10 +336,10 @@ def catalog_parse_titles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(dimensions, bridges) of the accepted rows. The listed names and their
-    spelling classes are written once to the checkpoint folder and read by
-    both."""
-    names = materialize(entity_names(accepted))
+    """(dimensions, bridges) of the accepted rows. Their spelling classes are
+    written once and read by both; the lists are split twice, which costs less
+    than writing every listed name."""
+    names = entity_names(accepted)
     classes = materialize(spelling_classes(names))
     dims = catalog_dimensions(accepted, classes)
     return dims, link_names(names, classes, dims, dims_from_classes=True)
