@@ -9,8 +9,10 @@ are ignored, so their names cannot clash with the results.
 from __future__ import annotations
 
 import os
+from array import array
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,14 +84,16 @@ def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
 
     def count(batches):
         vocab = vocabulary(source.value)
-        for batch in batches:
-            counts, ends = [], []
+        for batch in (b.slice(start, 500) for b in batches for start in range(0, b.num_rows, 500)):
+            counts, ends, rows = array("i"), array("i"), [0]
             for text in batch.column(1).to_pylist():
                 pieces, running = vocab.running_counts(text)
-                counts.append(running)
-                ends.append(list(accumulate(map(len, pieces if text.isascii() else (p.encode("utf-8", "replace") for p in pieces)))))
+                counts.extend(running)
+                ends.extend(accumulate(map(len, pieces if text.isascii() else (p.encode("utf-8", "replace") for p in pieces))))
+                rows.append(len(counts))
+            places = pa.array(rows, pa.int32())
             columns = [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()),
-                       pa.array(counts, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))]
+                       *(pa.ListArray.from_arrays(places, pa.array(np.array(x, np.int32))) for x in (counts, ends))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "token_counts", "piece_ends"])
 
     texts = docs.select("doc_id", whole_text().alias("text"))
