@@ -16,6 +16,7 @@ WINDOW = 8192  # longest sequence, in tokens
 BUDGET = 65536  # padded tokens of a batch
 BUCKETS = 16
 GROUP_ROWS = 100_000  # sequences numbered together in one task
+GROUP_TOKENS = 1 << 26  # and their tokens at most, where they are carried along
 
 
 def bucket_bounds(lengths: list[int], counts: list[int], buckets: int) -> list[int]:
@@ -77,7 +78,8 @@ def pack(docs: DataFrame, length: Column | None = None, token_ids: str | None =
 
     def groups(bound: int) -> int:
         below = max((b for b in bounds if b < bound), default=-1)
-        return -(-sum(c for n, c in histogram if below < n <= bound) // group_rows) or 1
+        rows = min(group_rows, GROUP_TOKENS // max(bound, 1)) if token_ids else group_rows
+        return -(-sum(c for n, c in histogram if below < n <= bound) // rows) or 1
 
     capacity = {bound: max(1, budget // max(bound, 1)) for bound in bounds}
     grouped = cut.select(

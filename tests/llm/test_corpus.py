@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from itertools import combinations
 
 import pytest
 import tokenizers
@@ -66,6 +67,19 @@ def test_packing_keeps_every_token_within_the_budget(odd, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_bucket_bounds_equal_the_best_of_all_choices():
+    draw = random.Random(8)
+    for _ in range(60):
+        lengths = sorted(draw.sample(range(1, 50), draw.randint(1, 8)))
+        counts, buckets = [draw.randint(1, 9) for _ in lengths], draw.randint(1, 4)
+
+        def padded(bounds):
+            return sum(c * min(b for b in bounds if b >= n) for n, c in zip(lengths, counts))
+
+        choices = (c for k in range(min(buckets, len(lengths))) for c in combinations(lengths[:-1], k))
+        assert padded(packing.bucket_bounds(lengths, counts, buckets)) == min(padded([*c, lengths[-1]]) for c in choices)
+
+
 def test_bucket_bounds_waste_least():
     assert packing.bucket_bounds([1, 2, 9, 10], [5, 5, 5, 5], 2) == [2, 10]
     assert packing.bucket_bounds([3], [1], 4) == [3]
