@@ -1,5 +1,5 @@
 """Table maintenance on immutable files: incremental loads, upserts,
-get-or-create surrogate keys, deletes by rewrite, and constraint checks.
+get-or-create surrogate keys and constraint checks.
 
 Parquet files are never changed in place. Each operator returns the new
 content; ``galena.sources.versioned`` writes it as a new version next to
