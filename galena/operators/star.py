@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galena.operators.sizing import materialize
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -77,23 +79,39 @@ def rollup_to_attributes(lines: DataFrame, dim: DataFrame, key: str,
     return with_attrs.groupBy(*extra_keys, *by).agg(*[m.combine() for m in measures])
 
 
+def with_known_keys(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``lines`` with a column ``_known``: their key, or NULL where ``dim``
+    lacks it.
+
+    The missing keys are found on the distinct keys alone and written once, so
+    the planner knows their size: it broadcasts a few of them and joins many
+    with a shuffle.
+    """
+    missing = materialize(lines.select(key).distinct().join(dim.select(key), key, "left_anti"))
+    marked = lines.join(missing.select(F.col(key).alias("_missing")), F.col(key) == F.col("_missing"), "left")
+    return marked.withColumn("_known", F.when(F.col("_missing").isNull(), F.col(key))).drop("_missing")
+
+
 def rollup_to_rows(lines: DataFrame, dim: DataFrame, key: str,
-                   attributes: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+                   attributes: Sequence[str], measures: Sequence[Measure],
+                   as_view: bool = False) -> DataFrame:
     """One row per dimension key present in ``lines`` plus one row with NULL
     key and attributes for all orphan lines together, with exact measures,
     distinct counts included.
 
-    Distinct counts do not merge across keys, so orphan lines must be
-    aggregated together: every line, pruned to the columns of the measures,
-    looks its key up among the dimension's keys and groups under the key found
-    there. The whole is one lazy plan, so a view over it stays right as lines
-    arrive, and the fact table is read once.
+    Distinct counts do not merge across keys, so orphan lines are aggregated
+    together, under a NULL key (see ``with_known_keys``). With
+    ``as_view`` nothing is written and every line looks its key up among the
+    dimension's keys instead, so that a view over the result stays right as
+    lines and dimension rows arrive.
     """
-    keys = dim.select(F.col(key).alias("_dim_key"))
-    used = dict.fromkeys([key, *(m.column for m in measures if m.column)])
-    found = lines.select(*used).join(keys, F.col(key) == F.col("_dim_key"), "left")
-    per_key = (found.groupBy("_dim_key").agg(*[m.direct() for m in measures])
-               .withColumnRenamed("_dim_key", key))
+    lines = lines.select(*dict.fromkeys([key, *(m.column for m in measures if m.column)]))
+    if as_view:
+        keys = dim.select(F.col(key).alias("_known"))
+        lines = lines.join(keys, F.col(key) == F.col("_known"), "left")
+    else:
+        lines = with_known_keys(lines, dim, key)
+    per_key = lines.groupBy("_known").agg(*[m.direct() for m in measures]).withColumnRenamed("_known", key)
     return attach(per_key, dim, key, attributes).drop("_dim_key")
 
 

@@ -358,9 +358,10 @@ def category_share(f: DataFrame, p: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ entity reports
 
 def customer_report(f: DataFrame, c: DataFrame, as_of: str = AS_OF,
-                    vip_above: int = 5000) -> DataFrame:
+                    vip_above: int = 5000, as_view: bool = False) -> DataFrame:
     """One row per customer with dated sales (plus one NULL row for orphan
     lines): demographics, age group, segment, recency, totals and averages.
+    ``as_view`` keeps the plan lazy, for a view that must follow its tables.
 
     The warehouse script also emitted ``total_products`` under the name
     ``lifespan`` through a missing comma; both true columns are returned here.
@@ -373,7 +374,7 @@ def customer_report(f: DataFrame, c: DataFrame, as_of: str = AS_OF,
          Measure("total_orders", "distinct", "order_number"),
          Measure("total_sales", "sum", "sales_amount"),
          Measure("total_quantity", "sum", "quantity"),
-         Measure("total_products", "distinct", "product_key")])
+         Measure("total_products", "distinct", "product_key")], as_view)
     age = age_in_years("birthdate", as_of)
     lifespan = month_boundaries("first_order_date", "last_order_date")
     out = rows.select(
@@ -399,9 +400,10 @@ def product_segment(sales: Column, high_above: int = 50000, mid_from: int = 1000
 
 
 def product_report(f: DataFrame, p: DataFrame, as_of: str = AS_OF,
-                   high_above: int = 50000, mid_from: int = 10000) -> DataFrame:
+                   high_above: int = 50000, mid_from: int = 10000, as_view: bool = False) -> DataFrame:
     """One row per product with dated sales (plus one NULL row for orphan
-    lines): attributes, recency, segment, lifespan, totals and averages."""
+    lines): attributes, recency, segment, lifespan, totals and averages.
+    ``as_view`` keeps the plan lazy, for a view that must follow its tables."""
     lines = dated(f).withColumn(
         "_unit_price",
         F.when(F.col("quantity") != 0,
@@ -415,7 +417,7 @@ def product_report(f: DataFrame, p: DataFrame, as_of: str = AS_OF,
          Measure("total_quantity", "sum", "quantity"),
          Measure("total_customers", "distinct", "customer_key"),
          Measure("_unit_sum", "sum", "_unit_price"),
-         Measure("_unit_n", "count", "_unit_price")])
+         Measure("_unit_n", "count", "_unit_price")], as_view)
     lifespan = month_boundaries("first_sale_date", "last_sale_date")
     out = rows.select(
         "product_key", "product_name", "category", "subcategory", "cost",
@@ -675,13 +677,17 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def customer_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The customer report, also published as a view that follows its tables."""
     t = _t(spark, root)
-    return publish_view(customer_report(t.fact_sales, t.dim_customers), "report_customers")
+    publish_view(customer_report(t.fact_sales, t.dim_customers, as_view=True), "report_customers")
+    return customer_report(t.fact_sales, t.dim_customers)
 
 
 def product_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The product report, also published as a view that follows its tables."""
     t = _t(spark, root)
-    return publish_view(product_report(t.fact_sales, t.dim_products), "report_products")
+    publish_view(product_report(t.fact_sales, t.dim_products, as_view=True), "report_products")
+    return product_report(t.fact_sales, t.dim_products)
 
 
 def age_group_products_job(spark, root):
@@ -1008,8 +1014,8 @@ REPORT_VIEWS = {
     "total_revenue_by_customer": lambda f, c, p: revenue_by_customer(f, c),
     "total_sold_items_by_country": lambda f, c, p: items_by_country(f, c),
     "report_key_metrics": key_metrics,
-    "report_customers": lambda f, c, p: customer_report(f, c),
-    "report_products": lambda f, c, p: product_report(f, p),
+    "report_customers": lambda f, c, p: customer_report(f, c, as_view=True),
+    "report_products": lambda f, c, p: product_report(f, p, as_view=True),
     "product_analysis_by_year": lambda f, c, p: product_sales_by_year(f, p),
     "product_category_analysis_by_year": lambda f, c, p: category_sales_by_year(f, p),
     "age_group_spending": lambda f, c, p: age_group_spending(f, c),

@@ -19,20 +19,22 @@ def sales(spark):
     return spark.createDataFrame([(o, p, c, day, None, None, amount, n, 1) for o, p, c, day, amount, n in LINES], SCHEMAS["fact_sales"])
 
 
-def test_customer_report(spark, sales):
+@pytest.mark.parametrize("as_view", [False, True])
+def test_customer_report(spark, sales, as_view):
     customers = spark.createDataFrame([
         (1, 1, "AX1", "Ann", None, None, None, None, D(1980, 12, 31), None), (2, 2, "AX2", "Bo", "Berg", None, None, None, None, None),
         (3, 3, "AX3", "never", "ordered", None, None, None, None, None)], SCHEMAS["dim_customers"])
-    got = {r.customer_key: tuple(r)[1:] for r in warehouse.customer_report(sales, customers, "2025-01-01").collect()}
+    got = {r.customer_key: tuple(r)[1:] for r in warehouse.customer_report(sales, customers, "2025-01-01", as_view=as_view).collect()}
     assert got == {
         1: ("AX1", "Ann ", 45, "40-49", "VIP", D(2022, 2, 1), 35, 2, 6150, 3, 2, 13, 3075, 473),
         2: ("AX2", "Bo Berg", None, "50 and above", "New", D(2023, 5, 5), 20, 1, 10, 3, 1, 0, 10, 10),
         None: (None, " ", None, "50 and above", "New", D(2023, 6, 2), 19, 2, 12, 6, 1, 0, 6, 12)}
 
 
-def test_product_report(spark, sales):
+@pytest.mark.parametrize("as_view", [False, True])
+def test_product_report(spark, sales, as_view):
     products = spark.createDataFrame([(7, 7, "P7", "Bike", "B", "Bikes", "Road", "No", 100, None, None)], SCHEMAS["dim_products"])
-    got = {r.product_key: tuple(r)[1:] for r in warehouse.product_report(sales, products, "2025-01-01").collect()}
+    got = {r.product_key: tuple(r)[1:] for r in warehouse.product_report(sales, products, "2025-01-01", as_view=as_view).collect()}
     assert got == {
         7: ("Bike", "Bikes", "Road", 100, D(2023, 5, 5), 20, "Low-Performer", 28, 3, 6110, 5, 2, 26.7, 2036, 218),
         None: (None, None, None, None, D(2023, 6, 2), 19, "Low-Performer", 29, 3, 62, 7, 3, 19.3, 20, 2)}
