@@ -34,7 +34,16 @@ def add_batch(root: str, number: int, tables: Mapping[str, DataFrame]) -> None:
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """The rows that all listed batches added to table ``name``."""
-    numbers = versions_of_batches(spark, root)
+    return _read(spark, root, name, schema, versions_of_batches(spark, root))
+
+
+def read_last_batch(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The rows that the last listed batch wrote for table ``name``, where each batch
+    replaces what the one before it wrote."""
+    return _read(spark, root, name, schema, versions_of_batches(spark, root)[-1:])
+
+
+def _read(spark: SparkSession, root: str, name: str, schema: str, numbers: list[int]) -> DataFrame:
     if not numbers:
         return spark.createDataFrame([], schema)
     entries = spark.read.schema(ENTRY).parquet(*(f"{root}/batches/{n}/v*" for n in numbers))
