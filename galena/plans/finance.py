@@ -195,8 +195,6 @@ def enrich_transactions(transactions: DataFrame, customers: DataFrame,
     cust = customers.select("customer_id", "customer_name",
                             F.col("email").alias("customer_email"),
                             F.col("phone").alias("customer_phone"))
-    # One shuffle join with the customers (both sides grow with the data);
-    # the rates are broadcast and the supplier list, fixed reference data, too.
     with_customer = fx_convert(transactions, rates).join(cust, "customer_id")
     supplier_ref = suppliers.select(
         F.col("supplier_name").alias("_s_name"), F.col("supplier_id").alias("_s_id"),

@@ -48,6 +48,28 @@ def test_csv_directory_skips_dot_files_and_output(spark, tmp_path):
         ("m1.csv", "1"), ("m1.csv", "2"), ("m2.csv", "3")]
 
 
+def test_large_files_of_a_directory_are_read_by_several_tasks(spark, tmp_path):
+    # Made-up notes with line breaks, quotes, and empty and missing fields.
+    rows = [(str(i), ["plain", "two\nlines", 'a "word"', "", None, "x,y"][i % 6]) for i in range(400)]
+    for name in ("may 1+2.csv", "june.csv"):
+        with open(tmp_path / name, "w", newline="") as file:
+            file.write("id,note\r\n\r\n")
+            for number, note in rows:
+                file.write(number + "," + ("" if note is None else '"' + note.replace('"', '""') + '"') + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = files.read_csv_directory(spark, str(tmp_path), "id string, note string")
+        assert found.rdd.getNumPartitions() > 2
+        # An empty field is read as missing, quoted or not, as Spark's own reader does.
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(
+            ((number, note or None, name) for number, note in rows for name in ("may 1+2.csv", "june.csv")), key=str)
+        whole = files.read_csv(spark, str(tmp_path), "id string, note string")
+        assert sorted(map(tuple, found.drop("source_file").collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_tolerant_csv(spark, tmp_path):
     # Made-up rows: a header, a blank line, a quoted comma and newline, a
     # short record, a long record and a Latin-1 character.
