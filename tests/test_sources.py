@@ -124,6 +124,13 @@ def test_build_product_dimension(spark):
     assert sorted(r["product_key"] for r in dim.values()) == [1, 2, 3]
 
 
+def test_product_ids_beyond_int_are_kept(spark):
+    far = 2**31 + 7
+    crm = spark.createDataFrame([(far, "TO-HA-TK-100", "Hammer", 10, "R ", dt.date(2015, 3, 1), None)], warehouse_load.CRM_PRODUCT_SCHEMA)
+    erp = spark.createDataFrame([("TO_HA", "Tools", "Hammers", "Yes")], warehouse_load.ERP_CATEGORY_SCHEMA)
+    assert warehouse_load.build_product_dimension(crm, erp, "2025-01-01").first()["product_id"] == far
+
+
 def test_versioned_tables(spark, tmp_path):
     assert versioned.read_latest(spark, str(tmp_path), "t") is None
     versioned.write_next(spark.range(3), str(tmp_path), "t")
