@@ -36,6 +36,18 @@ def brute(spark, f, d, select_sql):
     return spark.sql(select_sql)
 
 
+def test_distinct_counts_deal_out_lines_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr("galena.operators.star.LINES_PER_TASK", 10, raising=False)
+    lines = spark.range(300).selectExpr("id % 7 AS k", "id % 50 AS o", "id % 3 AS p", "1 AS n")
+    keys = spark.range(5).selectExpr("id AS k", "'x' AS name")
+    measures = [Measure("orders", "distinct", "o"), Measure("products", "distinct", "p"), Measure("n", "sum", "n")]
+    report = rollup_to_rows(lines, keys, "k", ["name"], measures)
+    report.explain()
+    assert capsys.readouterr().out.count(", 31), REPARTITION_BY_NUM") == 2
+    assert {r.k: (r.orders, r.products, r.n) for r in report.collect()} == {
+        0: (43, 3, 43), 1: (43, 3, 43), 2: (43, 3, 43), 3: (43, 3, 43), 4: (43, 3, 43), None: (50, 3, 85)}
+
+
 def test_rollup_to_rows_matches_join_then_group(spark, star):
     f, d = star
     got = rollup_to_rows(f, d, "k", ["region", "name"],
