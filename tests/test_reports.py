@@ -38,3 +38,9 @@ def test_product_report(spark, sales, as_view):
     assert got == {
         7: ("Bike", "Bikes", "Road", 100, D(2023, 5, 5), 20, "Low-Performer", 28, 3, 6110, 5, 2, 26.7, 2036, 218),
         None: (None, None, None, None, D(2023, 6, 2), 19, "Low-Performer", 29, 3, 62, 7, 3, 19.3, 20, 2)}
+
+
+def test_lines_of_customers_are_dealt_out_by_their_number(spark, sales, monkeypatch, capsys):
+    monkeypatch.setattr("galena.operators.star.LINES_PER_TASK", 1, raising=False)
+    warehouse.customer_report(sales, spark.createDataFrame([], SCHEMAS["dim_customers"])).explain()
+    assert capsys.readouterr().out.count(", 7), REPARTITION_BY_NUM") == 2
