@@ -32,3 +32,24 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="galena-case-")
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files are split every 700 bytes, so that small ones are read as large ones are."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.fixture()
+def large_sales_file(spark, small_splits, tmp_path):
+    """CSV folders of the star schema with all fact lines, made up, in one file of many splits."""
+    from galena.sources.files import write_csv
+    from galena.sources.tables import SCHEMAS
+
+    lines = [(f"SO{i}", i % 7, i % 5, None, None, None, i, 1, i) for i in range(200)]
+    for name, rows in {"dim_customers": [], "dim_products": [], "fact_sales": lines}.items():
+        write_csv(spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1), str(tmp_path / "csv" / name))
+    return str(tmp_path / "csv")

@@ -33,6 +33,13 @@ def test_stored_views_hold_the_reports(spark, tmp_path):
                          label=name)
 
 
+def test_several_tasks_rebuild_from_one_large_file(spark, large_sales_file, tmp_path):
+    create_database(spark, "sales_large", str(tmp_path / "old"))
+    rebuild_database(spark, "sales_large", large_sales_file, str(tmp_path / "gold"))
+    loaded = spark.table("sales_large.fact_sales")
+    assert loaded.count() == 200 and len(loaded.inputFiles()) > 2
+
+
 def test_rebuilding_replaces_all_that_the_database_held(spark, tmp_path):
     # made up: a database of an earlier release with one table and a view over it
     create_database(spark, "sales_base", str(tmp_path / "old"))
