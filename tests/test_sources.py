@@ -5,6 +5,7 @@ the product dimension build, and versioned tables."""
 
 import datetime as dt
 
+import pytest
 
 from galena.plans import measurements, warehouse_load
 from galena.sources import files, versioned
@@ -70,6 +71,22 @@ def test_large_files_of_a_directory_are_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+# Made-up notes: a number that tells them apart follows each.
+@pytest.mark.parametrize("note, split", [("plain", True), ("two\nlines", True), ('a "word", quoted', True), ('5" pipe', False)])
+def test_large_quoted_files_are_read_by_several_tasks(spark, tmp_path, small_splits, note, split):
+    field = note if not split else '"' + note.replace('"', '""') + '"'
+    (tmp_path / "notes.csv").write_text("id,note,n\n" + "".join(f"{i},{field},\n" for i in range(301)))
+    found = files.read_csv(spark, str(tmp_path), "id int, note string, n int")
+    assert sorted(map(tuple, found.collect())) == [(i, note, None) for i in range(301)]
+    assert (found.rdd.getNumPartitions() > 2) == split
+
+
+def test_records_over_several_lines_must_fit_the_schema(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\nx,"two\nlines"\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        files.read_csv(spark, str(tmp_path), "id int, note string").collect()
+
+
 def test_tolerant_csv(spark, tmp_path):
     # Made-up rows: a header, a blank line, a quoted comma and newline, a
     # short record, a long record and a Latin-1 character.
@@ -105,6 +122,12 @@ def test_star_schema_load_round_trip(spark, tmp_path):
     assert read_latest(spark, str(tmp_path / "gold"), "dim_customers").first()["first_name"] == " Al"
 
 
+def test_several_tasks_load_one_large_file(spark, large_sales_file, tmp_path):
+    counts = warehouse_load.load_star_schema(spark, large_sales_file, str(tmp_path / "gold"))
+    assert {r[0]: r[1] for r in counts.collect()} == {"fact_sales": 200, "dim_customers": 0, "dim_products": 0}
+    assert len(versioned.read_latest(spark, str(tmp_path / "gold"), "fact_sales").inputFiles()) > 2
+
+
 def test_build_product_dimension(spark):
     crm = spark.createDataFrame([
         (1, "TO-HA-TK-100", "Claw Hammer ", 10, "R ", dt.date(2015, 3, 1), dt.date(2016, 3, 1)),
