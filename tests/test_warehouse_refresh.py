@@ -9,6 +9,7 @@ from galena.plans import warehouse
 from galena.plans.warehouse_load import STAR_TABLES, add_sales, refresh_warehouse
 from galena.sources.files import write_csv
 from galena.sources.tables import SCHEMAS, read_table
+from galena.sources.versioned import read_latest
 from tests.conftest import data_dir
 
 
@@ -35,6 +36,12 @@ def test_published_views_show_lines_loaded_later(spark, tmp_path):
     assert orphans() == {view: total + 2000 for view, total in before.items()}
 
 
+def test_several_tasks_refresh_from_one_large_file(spark, large_sales_file, tmp_path):
+    refresh_warehouse(spark, large_sales_file, str(tmp_path / "gold"))
+    loaded = read_latest(spark, str(tmp_path / "gold"), "fact_sales")
+    assert loaded.count() == 200 and len(loaded.inputFiles()) > 2
+
+
 def test_every_violation_is_set_aside(spark, tmp_path):
     tables = warehouse.star_tables(spark, os.path.join(data_dir(), "odd"))
     rows = warehouse.quarantine_rows(tables, str(tmp_path))
