@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEMOGRAPHICS_SCHEMA = ("employee_id int, first_name string, last_name string, age int, "
+DEMOGRAPHICS_SCHEMA = ("employee_id bigint, first_name string, last_name string, age int, "
                        "gender string, birth_date date")
-SALARY_SCHEMA = ("employee_id int, first_name string, last_name string, occupation string, "
+SALARY_SCHEMA = ("employee_id bigint, first_name string, last_name string, occupation string, "
                  "salary int, dept_id int")
 
 

@@ -40,6 +40,14 @@ def test_pairs_skip_a_missing_id(pay):
     assert sorted(map(tuple, pairs)) == [("Odile", "Sven"), ("Wren", "Tomas")]
 
 
+def test_new_staff_with_ids_beyond_int_reach_the_demographics(spark, people):
+    far = 2**31 + 7
+    hired = spark.createDataFrame([(far, "Yara", "Ekholm", "Clerk", 40000, 1)], lessons.SALARY_SCHEMA)
+    grown = lessons.propagate_inserts(hired, people)
+    assert grown.schema == people.schema
+    assert sorted(map(tuple, grown.collect())) == [*PEOPLE, (far, "Yara", "Ekholm", None, None, None)]
+
+
 def test_union_of_text_and_numbers_drops_repeats(people, pay):
     ids, wages = people.select("employee_id", "first_name"), pay.select("employee_id", "salary")
     assert lessons.union_mixed_distinct(ids, ids).count() == 4
